@@ -12,7 +12,8 @@ of this module.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import hashlib
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,27 @@ from pyspark.sql import DataFrame, SparkSession
 from . import config
 from .plans import analysis, checks, dashboard, explore, ranking, reports
 from .plans import gold as gd
-from .plans import silver as sv
-from .sources.extracts import read_extracts
+from .plans.warehouse import Warehouse
+from .session import ensure_checkpoint_dir
+from .sources.extracts import extract_path, read_extracts
+from .streaming.monthly_trend import MonthlyTrendStream
+from .streaming.sales_ingest import read_ingested_sales, start_sales_ingest
 
 _UNSET = object()
 
 
+def default_warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """A warehouse root for ``source_dir`` under the session's shared warehouse folder
+    (``spark.sql.warehouse.dir``), one per source folder."""
+    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    resolved = source_dir.rstrip("/")
+    if "://" not in resolved:
+        resolved = os.path.abspath(resolved)
+    name = os.path.basename(resolved) or "source"
+    digest = hashlib.sha1(resolved.encode()).hexdigest()[:10]
+    return f"{base}/starmart/{name}-{digest}"
+
+
 class SourceModel:
     """Silver and gold derived lazily from one source folder, for one reporting date."""
 
@@ -34,6 +50,7 @@ class SourceModel:
         self.source_dir = source_dir
         self.as_of = config.resolve_as_of(spark, as_of)
         self.load_time = load_time
+        ensure_checkpoint_dir(spark, default_warehouse_root(spark, source_dir) + "/_checkpoints")
 
     @cached_property
     def extracts(self):
@@ -484,3 +501,71 @@ def check_orphan_facts(spark, source_dir, as_of=None):
     """Fact rows lacking a customer or a product."""
     m = SourceModel(spark, source_dir, as_of)
     return checks.check_orphan_facts(m.fact_sales, m.dim_customers, m.dim_products)
+
+
+# Stored warehouse
+def _warehouse(spark, source_dir, warehouse_dir=None) -> Warehouse:
+    return Warehouse(spark, warehouse_dir or default_warehouse_root(spark, source_dir))
+
+
+def load_bronze(spark, source_dir, warehouse_dir=None):
+    """Load the six extracts into typed bronze tables, replacing the previous ones."""
+    return _warehouse(spark, source_dir, warehouse_dir).load_bronze(source_dir)
+
+
+def load_silver(spark, source_dir, tables=None, as_of=None, warehouse_dir=None):
+    """Reload bronze from the extracts, then clean it into silver (all tables, or ``tables``)."""
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh.load_bronze(source_dir)
+    return wh.load_silver(tables, as_of)
+
+
+def build_gold(spark, source_dir, as_of=None, warehouse_dir=None):
+    """Reload bronze and silver from the extracts, then build and publish the star and reports."""
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh.load_bronze(source_dir)
+    wh.load_silver(None, as_of)
+    return wh.build_gold(as_of)
+
+
+def refresh_warehouse(spark, source_dir, as_of=None, warehouse_dir=None):
+    """End-to-end refresh published in one commit; resumes an unfinished run of the same input."""
+    return _warehouse(spark, source_dir, warehouse_dir).refresh(source_dir, as_of)
+
+
+def profile_tables(spark, source_dir, as_of=None, warehouse_dir=None):
+    """Every table and view of a freshly refreshed warehouse with its kind and row count."""
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh.refresh(source_dir, as_of)
+    return wh.profile_tables()
+
+
+def inspect_products(spark, source_dir, warehouse_dir=None):
+    """The stored silver product table read back as written (reloading it from the extracts)."""
+    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh.load_bronze(source_dir)
+    wh.load_silver(["crm_prd_info"])
+    return wh.table("silver", "crm_prd_info")
+
+
+# Streams
+def _sales_glob(source_dir: str) -> str:
+    return extract_path(source_dir, "crm_sales_details") + "*"
+
+
+def stream_sales_ingest(spark, source_dir, warehouse_dir=None):
+    """Stream the sales extract into the silver sales table (exactly once) and read the table."""
+    root = (warehouse_dir or default_warehouse_root(spark, source_dir)) + "/streams/silver_sales"
+    query = start_sales_ingest(spark, _sales_glob(source_dir), f"{root}/table", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return read_ingested_sales(spark, f"{root}/table")
+
+
+def stream_monthly_trend(spark, source_dir, as_of=None, warehouse_dir=None):
+    """Stream the sales extract into the continuously maintained monthly trend and read it."""
+    root = (warehouse_dir or default_warehouse_root(spark, source_dir)) + "/streams/monthly_trend"
+    m = SourceModel(spark, source_dir, as_of)
+    trend = MonthlyTrendStream(spark, root, m.dim_products, m.dim_customers)
+    query = trend.start(_sales_glob(source_dir), f"{root}/_checkpoint")
+    query.awaitTermination()
+    return trend.current()

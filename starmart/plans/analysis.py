@@ -37,7 +37,7 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_active_customers(fact: DataFrame, rsd: float = 0.008) -> DataFrame:
     """Approximate distinct buying customers per calendar month (HyperLogLog++, relative standard
     deviation ``rsd``). Each month keeps a fixed-size sketch instead of its set of customers."""
     return (

@@ -59,7 +59,7 @@ def dashboard_kpis(sliced: DataFrame) -> DataFrame:
     )
 
 
-def approx_dashboard_kpis(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_dashboard_kpis(fact: DataFrame, rsd: float = 0.008) -> DataFrame:
     """The KPI cards with HyperLogLog++ distinct counts (relative standard deviation ``rsd``): each
     partition keeps a fixed-size sketch, so no shuffle carries the distinct customers or orders."""
     return fact.agg(
