@@ -34,6 +34,8 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("enforceSchema", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", _CSV_NULL_TOKEN)
             .option("emptyValue", "")
             .option("dateFormat", "yyyy-MM-dd")
