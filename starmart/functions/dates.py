@@ -18,17 +18,27 @@ def int_to_date(c, strict: bool = True) -> Column:
     """Read a ``yyyymmdd`` integer as a date.
 
     0, NULL and values whose decimal text is not exactly eight characters give NULL. An eight-character
-    value that is no calendar date (20130231) fails the job when ``strict``; otherwise it gives NULL.
+    value that is no calendar date (20130231, or a negative value such as -1234567) fails the job when
+    ``strict``; otherwise it gives NULL.
+
+    The date is assembled from integer parts (year, month and day by division and remainder) rather
+    than by formatting and parsing text, which keeps the conversion in cheap generated arithmetic.
     """
     value = _col(c)
-    text = value.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    plausible = value.isNotNull() & (value != 0) & (F.length(text) == 8)
+    eight_chars = value.between(10000000, 99999999) | value.between(-9999999, -1000000)
+    year = F.floor(value / 10000).cast("int")
+    month = (F.floor(value / 100) % 100).cast("int")
+    day = (value % 100).cast("int")
+    month_ok = (value > 0) & month.between(1, 12)
+    days_in_month = F.when(month_ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    valid = eight_chars & month_ok & day.between(F.lit(1), days_in_month)
+    parsed = F.when(valid, F.make_date(year, month, day))
     if strict:
-        parsed = F.when(
-            parsed.isNull(), F.raise_error(F.concat(F.lit("not a calendar date (yyyymmdd): "), text))
-        ).otherwise(parsed).cast("date")
-    return F.when(plausible, parsed)
+        return F.when(
+            eight_chars & ~F.coalesce(valid, F.lit(False)),
+            F.raise_error(F.concat(F.lit("not a calendar date (yyyymmdd): "), value.cast("string"))).cast("date"),
+        ).otherwise(parsed)
+    return parsed
 
 
 def completed_months(start, end) -> Column:

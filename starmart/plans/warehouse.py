@@ -18,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -59,6 +60,16 @@ class Entry:
     seconds: float
 
 
+def _run_concurrently(tasks: Sequence[Callable]) -> list:
+    """Run independent driver-side steps (each submits its own Spark jobs) on threads, so small jobs
+    overlap instead of queueing; results keep the order of ``tasks`` and the first error is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def new_run_id() -> str:
     """Sortable by start time, unique across concurrent drivers."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -148,7 +159,8 @@ class Warehouse:
         entries = self.current_entries() if entries is None else entries
         for layer in {e.layer for e in entries}:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
-        for e in entries:
+
+        def create(e: Entry) -> None:
             cols = ", ".join(f"`{c}`" for c in self._columns(e.layer, e.table_name))
             location = e.path.replace("`", "``")
             self.spark.sql(
@@ -156,6 +168,8 @@ class Warehouse:
                 f"SELECT {cols} FROM parquet.`{location}`"
             )
 
+        _run_concurrently([lambda e=e: create(e) for e in entries])
+
     @staticmethod
     def _columns(layer: str, table: str) -> list[str]:
         if layer == "bronze":
@@ -211,6 +225,18 @@ class Warehouse:
         self._mark_done(run_id, entry)
         return entry
 
+    def _write_all(self, run_id: str, specs: Sequence[tuple], done: dict) -> list[Entry]:
+        """Write independent tables concurrently; ``specs`` holds (layer, name, build, table_type,
+        partition_by). Tables already in ``done`` are reused. Returns entries in ``specs`` order."""
+
+        def one(spec):
+            layer, name, build, table_type, partition_by = spec
+            if (layer, name) in done:
+                return done[(layer, name)]
+            return self._write(run_id, layer, name, build(), table_type, partition_by)
+
+        return _run_concurrently([lambda spec=spec: one(spec) for spec in specs])
+
     def _mark_done(self, run_id: str, entry: Entry) -> None:
         row = [tuple(getattr(entry, f) for f in _ENTRY.fieldNames())]
         step = f"{entry.layer}.{entry.table_name}"
@@ -230,13 +256,11 @@ class Warehouse:
 
     # ---- the loads --------------------------------------------------------------------------
     def _bronze_entries(self, run_id: str, source_dir: str, fmt: str, done: dict) -> list[Entry]:
-        out = []
-        for name in SOURCE_TABLES:
-            if ("bronze", name) in done:
-                out.append(done[("bronze", name)])
-                continue
-            out.append(self._write(run_id, "bronze", name, guard_string_lengths(read_extract(self.spark, source_dir, name, fmt))))
-        return out
+        specs = [
+            ("bronze", name, lambda n=name: guard_string_lengths(read_extract(self.spark, source_dir, n, fmt)), "BASE TABLE", ())
+            for name in SOURCE_TABLES
+        ]
+        return self._write_all(run_id, specs, done)
 
     def load_bronze(self, source_dir: str, fmt: str = "parquet") -> DataFrame:
         """Load the six extracts as typed bronze tables and publish them together.
@@ -264,13 +288,7 @@ class Warehouse:
     def _silver_entries(self, run_id: str, bronze: dict, tables: Sequence[str], as_of: dt.date,
                         load_time: dt.datetime, done: dict) -> list[Entry]:
         frames = self._silver_frames(bronze, as_of, load_time)
-        out = []
-        for name in tables:
-            if ("silver", name) in done:
-                out.append(done[("silver", name)])
-                continue
-            out.append(self._write(run_id, "silver", name, frames[name]()))
-        return out
+        return self._write_all(run_id, [("silver", name, frames[name], "BASE TABLE", ()) for name in tables], done)
 
     def load_silver(self, tables: Sequence[str] | None = None, as_of=None, load_time: dt.datetime | None = None) -> DataFrame:
         """Clean the committed bronze tables into silver, stamping one load time on every row.
@@ -292,13 +310,16 @@ class Warehouse:
 
     def _gold_entries(self, run_id: str, silver: gd.Silver, as_of: dt.date, done: dict) -> list[Entry]:
         out: dict[str, Entry] = {}
-        if all(("gold", n) in done for n in ("dim_customers", "dim_products")):
-            out["dim_customers"], out["dim_products"] = done[("gold", "dim_customers")], done[("gold", "dim_products")]
-        else:
-            customers = gd.dim_customers(silver.customers, silver.demographics, silver.locations)
-            products = gd.dim_products(silver.products, silver.categories)
-            out["dim_customers"] = self._write(run_id, "gold", "dim_customers", customers)
-            out["dim_products"] = self._write(run_id, "gold", "dim_products", products)
+        dims = self._write_all(
+            run_id,
+            [
+                ("gold", "dim_customers", lambda: gd.dim_customers(silver.customers, silver.demographics, silver.locations),
+                 "BASE TABLE", ()),
+                ("gold", "dim_products", lambda: gd.dim_products(silver.products, silver.categories), "BASE TABLE", ()),
+            ],
+            done,
+        )
+        out["dim_customers"], out["dim_products"] = dims
         customers = self._read_entry(out["dim_customers"])
         products = self._read_entry(out["dim_products"])
         if ("gold", "fact_sales") in done:
@@ -308,12 +329,14 @@ class Warehouse:
             fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
             out["fact_sales"] = self._write(run_id, "gold", "fact_sales", fact, partition_by=["order_year"])
         fact = self._read_entry(out["fact_sales"]).select(*columns(GOLD["fact_sales"]))
-        report_frames = {
-            "report_customers": lambda: reports.report_customers(fact, customers, as_of),
-            "report_products": lambda: reports.report_products(fact, products, as_of),
-        }
-        for name, build in report_frames.items():
-            out[name] = done.get(("gold", name)) or self._write(run_id, "gold", name, build(), "MATERIALIZED VIEW")
+        out["report_customers"], out["report_products"] = self._write_all(
+            run_id,
+            [
+                ("gold", "report_customers", lambda: reports.report_customers(fact, customers, as_of), "MATERIALIZED VIEW", ()),
+                ("gold", "report_products", lambda: reports.report_products(fact, products, as_of), "MATERIALIZED VIEW", ()),
+            ],
+            done,
+        )
         return [out[n] for n in GOLD_OBJECTS]
 
     def build_gold(self, as_of=None) -> DataFrame:
