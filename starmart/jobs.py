@@ -329,6 +329,17 @@ def category_share_by_year(spark, source_dir, as_of=None):
     return analysis.category_share_by_year(m.fact_sales, m.dim_products)
 
 
+def category_share_by_month(spark, source_dir, as_of=None):
+    """Each category's share of its month's revenue."""
+    m = SourceModel(spark, source_dir, as_of)
+    return analysis.category_share_by_month(m.fact_sales, m.dim_products)
+
+
+def yearly_sales_coverage(spark, source_dir, as_of=None):
+    """Yearly sales with the share of the year the data covers and full-year comparisons."""
+    return analysis.yearly_sales_coverage(SourceModel(spark, source_dir, as_of).fact_sales)
+
+
 def product_cost_bands(spark, source_dir, as_of=None):
     """Current products per unit-cost band."""
     return analysis.product_cost_bands(SourceModel(spark, source_dir, as_of).dim_products)

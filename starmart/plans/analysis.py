@@ -169,6 +169,74 @@ def category_share_by_year(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_share_by_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of its calendar month's revenue over dated sales, for monitoring how
+    concentrated revenue is from month to month."""
+    parts = dated(fact).groupBy(F.trunc("order_date", "month").alias("order_month"), "product_key").agg(
+        F.sum("sales_amount").alias("__part")
+    )
+    totals = (
+        _with_product_attr(parts, products, "category")
+        .groupBy("order_month", "category")
+        .agg(F.sum("__part").cast("bigint").alias("total_sales"))
+    )
+    overall = F.sum("total_sales").over(W.partitionBy("order_month")).cast("bigint")
+    return (
+        totals.withColumn("overall_sales", overall)
+        .select(
+            F.col("order_month").cast("date"),
+            "category",
+            "total_sales",
+            "overall_sales",
+            percent_text(F.col("total_sales"), F.col("overall_sales")).alias("percentage_of_total"),
+        )
+        .orderBy("order_month", F.col("total_sales").desc_nulls_first())
+    )
+
+
+def yearly_sales_coverage(fact: DataFrame) -> DataFrame:
+    """Sales per order year with how much of the year the data covers.
+
+    The data covers the days between its first and last order date. A year is full when that window
+    holds the whole calendar year; the first and last years are usually partial, so their totals are
+    not comparable with full years. ``sales_per_covered_day`` normalises a year's sales by its covered
+    days (two places), and ``yoy_change_pct`` compares a full year only with the previous full year.
+    """
+    yearly = dated(fact).groupBy(F.year("order_date").alias("order_year")).agg(
+        F.sum("sales_amount").cast("bigint").alias("total_sales"),
+        F.min("order_date").alias("__year_first"),
+        F.max("order_date").alias("__year_last"),
+    )
+    # the data's first and last order dates, as windows over the per-year rows (a few rows)
+    all_years = W.partitionBy()
+    year_start = F.make_date(F.col("order_year"), F.lit(1), F.lit(1))
+    year_end = F.make_date(F.col("order_year"), F.lit(12), F.lit(31))
+    covered = yearly.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        "total_sales",
+        F.greatest(F.min("__year_first").over(all_years), year_start).alias("coverage_start"),
+        F.least(F.max("__year_last").over(all_years), year_end).alias("coverage_end"),
+        (F.datediff(year_end, year_start) + 1).alias("__days_in_year"),
+    ).withColumn("covered_days", (F.datediff("coverage_end", "coverage_start") + 1).cast("int"))
+    full = covered.withColumn("is_full_year", F.col("covered_days") == F.col("__days_in_year"))
+    previous_full = F.lag(F.when(F.col("is_full_year"), F.col("total_sales"))).over(
+        W.partitionBy("is_full_year").orderBy("order_year")
+    )
+    return full.select(
+        "order_year",
+        "total_sales",
+        "coverage_start",
+        "coverage_end",
+        "covered_days",
+        "is_full_year",
+        round_ratio(F.col("total_sales"), F.col("covered_days"), 2).alias("sales_per_covered_day"),
+        F.when(
+            F.col("is_full_year"),
+            round_ratio((F.col("total_sales") - previous_full).cast("decimal(38,0)") * F.lit(100), previous_full, 2),
+        ).alias("yoy_change_pct"),
+    ).orderBy("order_year")
+
+
 def cost_band(cost: Column) -> Column:
     """'Below 100'; '100-500' (both ends included); '500-1000' (above 500 up to 1000); else 'Above 1000',
     NULL included."""
@@ -342,6 +410,60 @@ SELECT customer_segment, count(customer_key) AS total_customers FROM (
 """
 )
 
+CATEGORY_SHARE_BY_MONTH_SQL = (
+    """
+WITH totals AS (
+    SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, p.category,
+           CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+    FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY 1, 2
+), shares AS (
+    SELECT order_month, category, total_sales,
+           CAST(sum(total_sales) OVER (PARTITION BY order_month) AS BIGINT) AS overall_sales FROM totals
+)
+SELECT order_month, category, total_sales, overall_sales, """
+    + _PERCENT.format(t="total_sales", o="overall_sales")
+    + """ AS percentage_of_total
+FROM shares ORDER BY order_month, total_sales DESC NULLS FIRST
+"""
+)
+
+_RATIO2 = (
+    "CAST(CAST(sign({n}) * sign({d}) * ((200 * abs(CAST({n} AS HUGEINT)) + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0))"
+    " * 0.01 AS DECIMAL(38,2))"
+)
+
+YEARLY_SALES_COVERAGE_SQL = (
+    """
+WITH dated AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL),
+bounds AS (SELECT min(order_date) AS first_day, max(order_date) AS last_day FROM dated),
+yearly AS (SELECT year(order_date) AS order_year, CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM dated GROUP BY 1),
+covered AS (
+    SELECT CAST(y.order_year AS INTEGER) AS order_year, y.total_sales,
+           greatest(b.first_day, make_date(CAST(y.order_year AS INTEGER), 1, 1)) AS coverage_start,
+           least(b.last_day, make_date(CAST(y.order_year AS INTEGER), 12, 31)) AS coverage_end,
+           make_date(CAST(y.order_year AS INTEGER), 12, 31) - make_date(CAST(y.order_year AS INTEGER), 1, 1) + 1 AS days_in_year
+    FROM yearly y, bounds b
+), flagged AS (
+    SELECT *, CAST(coverage_end - coverage_start + 1 AS INTEGER) AS covered_days,
+           (coverage_end - coverage_start + 1) = days_in_year AS is_full_year
+    FROM covered
+), compared AS (
+    SELECT *, lag(CASE WHEN is_full_year THEN total_sales END) OVER (PARTITION BY is_full_year ORDER BY order_year) AS prev_full
+    FROM flagged
+)
+SELECT order_year, total_sales, coverage_start, coverage_end, covered_days, is_full_year,
+       CASE WHEN covered_days != 0 THEN """
+    + _RATIO2.format(n="total_sales", d="covered_days")
+    + """ END AS sales_per_covered_day,
+       CASE WHEN is_full_year AND prev_full IS NOT NULL AND prev_full != 0 THEN """
+    + _RATIO2.format(n="(total_sales - prev_full) * 100", d="prev_full")
+    + """ END AS yoy_change_pct
+FROM compared ORDER BY order_year
+"""
+)
+
 APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
        count(DISTINCT customer_key) AS active_customers

@@ -64,6 +64,8 @@ CASES = {
     "category_share": (lambda m: analysis.category_share(m.fact_sales, m.dim_products), analysis.CATEGORY_SHARE_SQL),
     "category_share_by_year": (lambda m: analysis.category_share_by_year(m.fact_sales, m.dim_products), analysis.CATEGORY_SHARE_BY_YEAR_SQL),
     "product_cost_bands": (lambda m: analysis.product_cost_bands(m.dim_products), analysis.PRODUCT_COST_BANDS_SQL),
+    "category_share_by_month": (lambda m: analysis.category_share_by_month(m.fact_sales, m.dim_products), analysis.CATEGORY_SHARE_BY_MONTH_SQL),
+    "yearly_sales_coverage": (lambda m: analysis.yearly_sales_coverage(m.fact_sales), analysis.YEARLY_SALES_COVERAGE_SQL),
     "customer_segments": (lambda m: analysis.customer_segments(m.fact_sales), analysis.CUSTOMER_SEGMENTS_SQL),
     "report_customers": (lambda m: reports.report_customers(m.fact_sales, m.dim_customers, m.as_of), reports.REPORT_CUSTOMERS_SQL),
     "report_products": (lambda m: reports.report_products(m.fact_sales, m.dim_products, m.as_of), reports.REPORT_PRODUCTS_SQL),
