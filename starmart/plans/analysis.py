@@ -37,13 +37,20 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(fact: DataFrame, rsd: float = 0.008) -> DataFrame:
-    """Approximate distinct buying customers per calendar month (HyperLogLog++, relative standard
-    deviation ``rsd``). Each month keeps a fixed-size sketch instead of its set of customers."""
+def approx_distinct(col: str, lg_k: int = 16) -> Column:
+    """Approximate count of distinct non-NULL values from a HyperLogLog sketch with 2^lg_k buckets
+    (relative standard error about 1.04 / 2^(lg_k/2): 0.41 % at 16). Each task keeps one compact,
+    mergeable sketch per group, so memory and shuffle volume do not grow with the distinct count."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_monthly_active_customers(fact: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Approximate distinct buying customers per calendar month; a month whose lines all lack a
+    customer key shows 0."""
     return (
         dated(fact)
         .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
-        .agg(F.approx_count_distinct("customer_key", rsd).alias("active_customers"))
+        .agg(approx_distinct("customer_key", lg_k).alias("active_customers"))
         .select(F.col("order_year").cast("int"), F.col("order_month").cast("int"), F.col("active_customers").cast("bigint"))
         .orderBy("order_year", "order_month")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import fits_broadcast
 from ..schemas import FACT_SALES, columns
+from .analysis import approx_distinct
 from .explore import revenue_by_category
 from .ranking import top_products
 
@@ -59,13 +60,13 @@ def dashboard_kpis(sliced: DataFrame) -> DataFrame:
     )
 
 
-def approx_dashboard_kpis(fact: DataFrame, rsd: float = 0.008) -> DataFrame:
-    """The KPI cards with HyperLogLog++ distinct counts (relative standard deviation ``rsd``): each
-    partition keeps a fixed-size sketch, so no shuffle carries the distinct customers or orders."""
+def approx_dashboard_kpis(fact: DataFrame, lg_k: int = 16) -> DataFrame:
+    """The KPI cards with sketch-based distinct counts of customers and orders (see
+    ``approx_distinct``): sums stay exact, and no shuffle carries the distinct values themselves."""
     return fact.agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("total_customers"),
-        F.approx_count_distinct("order_number", rsd).cast("bigint").alias("total_orders"),
+        approx_distinct("customer_key", lg_k).cast("bigint").alias("total_customers"),
+        approx_distinct("order_number", lg_k).cast("bigint").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
     )
 
