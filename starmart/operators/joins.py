@@ -4,13 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
 
+# Assumed in-memory width of a value, in bytes, for sizing a broadcast; strings are taken as long
+# as the longest text the warehouse stores.
+_WIDTH = {T.StringType: 16 + 2 * config.MAX_STRING_CHARS, T.LongType: 8, T.IntegerType: 4, T.DateType: 4,
+          T.DoubleType: 8, T.BooleanType: 1, T.TimestampNTZType: 8, T.TimestampType: 8}
+
+
+def row_width(schema: T.StructType) -> int:
+    """Assumed bytes per row of ``schema`` (hash-table overhead included)."""
+    return 16 + sum(_WIDTH.get(type(f.dataType), 32) for f in schema.fields)
+
+
+def broadcast_row_limit(df: DataFrame) -> int:
+    return max(1, min(config.BROADCAST_ROW_LIMIT, config.BROADCAST_BYTE_LIMIT // row_width(df.schema)))
+
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, counted with a limit so the scan stops early."""
-    limit = config.BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    """True when ``df`` has at most ``max_rows`` rows (by default the row bound its width allows),
+    counted with a limit so that the scan stops early."""
+    limit = broadcast_row_limit(df) if max_rows is None else max_rows
     return df.limit(limit + 1).count() <= limit
 
 

@@ -46,3 +46,13 @@ def test_keys_do_not_depend_on_partitioning(spark, data, parts):
     order = sorted(keyed.collect(), key=lambda r: r.k)
     ids = [r.id for r in order]
     assert ids == sorted(ids, key=lambda x: (x is None, x if x is not None else 0))
+
+
+def test_lookup_join_without_broadcast_keeps_null_keys_and_fans_out(spark):
+    from starmart.operators.joins import lookup_join
+
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k long, v string")
+    right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z")], "rk long, w string")
+    for limit in (0, 10):  # 0 forces the shuffle path, 10 the broadcast path
+        got = sorted(map(tuple, lookup_join(left, right, "k", "rk", max_rows=limit).select("k", "v", "w").collect()), key=repr)
+        assert got == sorted([(1, "a", "x"), (1, "a", "y"), (None, "b", None), (2, "c", None), (None, "d", None)], key=repr)
