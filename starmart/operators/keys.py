@@ -23,10 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from ..session import checkpoint_dir
+from .ordered import MID as _MID
+from .ordered import PART as _PART
+from .ordered import globally_sorted
 
-_COPIES, _MID, _PART, _FIRST = "__copies", "__mid", "__part", "__first"
-_ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+_COPIES, _FIRST = "__copies", "__first"
 
 
 def _asc(c) -> Column:
@@ -45,20 +46,12 @@ def assign_dense_key(
     ``order`` are ordered by their remaining columns, so the numbering is reproducible; identical
     rows take consecutive keys. Needs a checkpoint folder (``spark.checkpoint.dir``).
     """
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError("assign_dense_key needs a checkpoint folder: set spark.checkpoint.dir")
     cols = df.columns
     named = {c for c in order if isinstance(c, str)}
     sort_exprs = [_asc(c) for c in order] + [F.col(c).asc_nulls_last() for c in cols if c not in named]
 
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
-    ranked = (
-        distinct_rows.orderBy(*sort_exprs)
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn(_PART, F.shiftright(F.col(_MID), _ROW_BITS))
-    )
+    ranked = globally_sorted(distinct_rows, sort_exprs)
 
     part_sizes = ranked.groupBy(_PART).agg(F.sum(_COPIES).alias("__size"))
     before_part = W.orderBy(_PART).rowsBetween(W.unboundedPreceding, -1)

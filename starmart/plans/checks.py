@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import ERP_GENDER_CODES, decode_code, normalize_country, remove_char
-from ..operators.joins import fits_broadcast
+from ..operators.joins import lookup_join
 from ..operators.quality import repeated_keys, repeated_or_null_keys, untrimmed_rows, value_domain
 from ..schemas import FACT_SALES, columns
 from .silver import repaired_price, repaired_sales
@@ -137,13 +137,7 @@ def check_orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFram
     """Fact rows whose customer key or product key is NULL or missing from its dimension."""
     cust = customers.select(F.col("customer_key").alias("__c_key")).distinct()
     prod = products.select(F.col("product_key").alias("__p_key")).distinct()
-    if fits_broadcast(cust):
-        cust = F.broadcast(cust)
-    if fits_broadcast(prod):
-        prod = F.broadcast(prod)
-    joined = fact.join(cust, F.col("customer_key") == F.col("__c_key"), "left").join(
-        prod, F.col("product_key") == F.col("__p_key"), "left"
-    )
+    joined = lookup_join(lookup_join(fact, cust, "customer_key", "__c_key"), prod, "product_key", "__p_key")
     return joined.where(F.col("__c_key").isNull() | F.col("__p_key").isNull()).select(*columns(FACT_SALES))
 
 

@@ -56,3 +56,14 @@ def test_lookup_join_without_broadcast_keeps_null_keys_and_fans_out(spark):
     for limit in (0, 10):  # 0 forces the shuffle path, 10 the broadcast path
         got = sorted(map(tuple, lookup_join(left, right, "k", "rk", max_rows=limit).select("k", "v", "w").collect()), key=repr)
         assert got == sorted([(1, "a", "x"), (1, "a", "y"), (None, "b", None), (2, "c", None), (None, "d", None)], key=repr)
+
+
+def test_next_within_key_matches_lead_for_any_partitioning(spark):
+    from starmart.operators.ordered import next_within_key
+
+    # one hot key holding most rows, a few small keys, NULL values and a NULL key
+    data = [("hot", i, i if i % 7 else None) for i in range(400)] + [("a", 1, 10), ("a", 2, 20), ("b", 5, None), (None, 1, 1)]
+    df = spark.createDataFrame(data, "k string, o int, v int").repartition(5)
+    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt")
+    expected = df.withColumn("nxt", F.lead("v").over(W.partitionBy("k").orderBy("o")))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
