@@ -1,36 +1,66 @@
 """A continuously maintained monthly sales trend.
 
-Each micro-batch of arriving lines becomes fact rows (joined to the static dimensions), which are
-summed per (month, customer). Those partial sums are appended under a fresh attempt folder; the
-affected months are then recomputed from every committed partial of those months, so a month's
-distinct customers are counted over the whole month, not per batch. Last, a marker commits the
-batch's attempt. Readers only see committed attempts, and a replayed batch whose marker exists is
-skipped, so after a stop and restart no line is counted twice and nothing is ever overwritten.
-Late lines simply add partials to their month, which is recomputed; none is dropped.
+Arriving lines become fact rows (joined to the static dimensions). One streaming query unions two
+branches of them: the dated lines themselves, and the (month, customer) pairs seen for the first
+time, which a stateful ``dropDuplicates`` finds by keeping every pair seen so far in Spark's state
+store (sharded by key across tasks and checkpointed with the query). With first-seen pairs, every
+measure of a month is additive over micro-batches: sales and units are sums, and distinct
+customers are the count of pairs first seen in each batch. So each micro-batch writes one small
+row per month it touched, and a month's trend is the sum of its committed batch rows.
+
+Exactly once: a batch writes its rows under a fresh attempt folder and then a marker naming that
+attempt; readers use committed attempts only, and a replayed batch whose marker exists is skipped.
+Nothing is overwritten. No watermark is used, so late lines of any age update their month.
 
 Layout under ``root``::
 
-    partials/order_year=Y/order_month=M/batch=B/attempt=A/   per (month, customer) partial sums
-    results/batch=B/attempt=A/                               recomputed rows of the batch's months
-    committed/batch=B/                                       the batch's committed attempt
+    batches/batch=B/attempt=A/     per-month rows of one micro-batch
+    committed/batch=B/             the batch's committed attempt
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window as W
 
 from ..plans.gold import fact_sales
 from ..plans.silver import silver_sales
 from .sales_ingest import sales_stream
 
-_RESULT_SCHEMA = "order_year int, order_month int, total_sales bigint, total_customers bigint, total_quantity bigint"
+_BATCH_SCHEMA = "order_year int, order_month int, sales bigint, quantity bigint, new_customers bigint"
+_LINE = ["order_year", "order_month", "sales_amount", "quantity", "new_customer"]
+
+
+def month_lines(facts: DataFrame) -> DataFrame:
+    """Dated fact rows reduced to what the trend needs, plus the first-seen (month, customer) pairs.
+
+    On a stream the ``dropDuplicates`` is stateful across micro-batches; on a static DataFrame it is
+    an ordinary distinct.
+    """
+    dated = facts.where(F.col("order_date").isNotNull()).select(
+        F.year("order_date").alias("order_year"),
+        F.month("order_date").alias("order_month"),
+        "sales_amount",
+        "quantity",
+        "customer_key",
+    )
+    lines = dated.select("order_year", "order_month", "sales_amount", "quantity", F.lit(None).cast("bigint").alias("new_customer"))
+    pairs = (
+        dated.where(F.col("customer_key").isNotNull())
+        .dropDuplicates(["order_year", "order_month", "customer_key"])
+        .select(
+            "order_year",
+            "order_month",
+            F.lit(None).cast("int").alias("sales_amount"),
+            F.lit(None).cast("int").alias("quantity"),
+            F.col("customer_key").alias("new_customer"),
+        )
+    )
+    return lines.unionByName(pairs)
 
 
 class MonthlyTrendStream:
@@ -42,62 +72,25 @@ class MonthlyTrendStream:
         self.dim_products = dim_products
         self.dim_customers = dim_customers
         # empty, schema-only seeds so the logs can always be read (batch -1 never runs)
-        seed = spark.createDataFrame([], "attempt string").coalesce(1)
-        seed.write.mode("ignore").parquet(f"{self.root}/committed/batch=-1")
-        spark.createDataFrame([], _RESULT_SCHEMA).coalesce(1).write.mode("ignore").parquet(
-            f"{self.root}/results/batch=-1/attempt=seed"
+        spark.createDataFrame([], "attempt string").coalesce(1).write.mode("ignore").parquet(f"{self.root}/committed/batch=-1")
+        spark.createDataFrame([], _BATCH_SCHEMA).coalesce(1).write.mode("ignore").parquet(
+            f"{self.root}/batches/batch=-1/attempt=seed"
         )
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(path)
-            df.schema
-            return df
-        except AnalysisException:
-            return None
-
-    def _committed(self) -> DataFrame | None:
-        return self._read(f"{self.root}/committed")
-
-    def _is_committed(self, batch_id: int) -> bool:
-        return self._committed().where(F.col("batch") == batch_id).limit(1).count() > 0
+    def _committed(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/committed")
 
     def _process(self, lines: DataFrame, batch_id: int) -> None:
-        if self._is_committed(batch_id):
+        """Write one micro-batch of ``month_lines`` rows, once."""
+        if self._committed().where(F.col("batch") == batch_id).limit(1).count() > 0:
             return
         attempt = uuid.uuid4().hex
-        dated = lines.where(F.col("order_date").isNotNull())
-        partial = dated.groupBy(
-            F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"), "customer_key"
-        ).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
-        (
-            partial.withColumn("batch", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
-            .write.mode("append")
-            .partitionBy("order_year", "order_month", "batch", "attempt")
-            .parquet(f"{self.root}/partials")
+        per_month = lines.groupBy("order_year", "order_month").agg(
+            F.sum("sales_amount").cast("bigint").alias("sales"),
+            F.sum("quantity").cast("bigint").alias("quantity"),
+            F.count("new_customer").alias("new_customers"),
         )
-        partials = self._read(f"{self.root}/partials")
-        mine = (F.col("batch") == batch_id) & (F.col("attempt") == attempt)
-        # the months this batch touched: bounded by the calendar, not by the data volume
-        months = [(r[0], r[1]) for r in partials.where(mine).select("order_year", "order_month").distinct().collect()]
-        if months:
-            in_months = reduce(
-                lambda a, b: a | b, [(F.col("order_year") == y) & (F.col("order_month") == m) for y, m in months]
-            )
-            accepted = self._committed().select("batch", "attempt").unionByName(
-                self.spark.createDataFrame([(batch_id, attempt)], "batch int, attempt string")
-            )
-            live = partials.where(in_months)
-            live = live.join(F.broadcast(accepted), ["batch", "attempt"], "left_semi")
-            per_customer = live.groupBy("order_year", "order_month", "customer_key").agg(
-                F.sum("sales").alias("sales"), F.sum("quantity").alias("quantity")
-            )
-            monthly = per_customer.groupBy("order_year", "order_month").agg(
-                F.sum("sales").cast("bigint").alias("total_sales"),
-                F.count("customer_key").alias("total_customers"),
-                F.sum("quantity").cast("bigint").alias("total_quantity"),
-            )
-            monthly.write.mode("errorifexists").parquet(f"{self.root}/results/batch={batch_id}/attempt={attempt}")
+        per_month.write.mode("errorifexists").parquet(f"{self.root}/batches/batch={batch_id}/attempt={attempt}")
         self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("errorifexists").parquet(
             f"{self.root}/committed/batch={batch_id}"
         )
@@ -112,25 +105,21 @@ class MonthlyTrendStream:
     ) -> StreamingQuery:
         lines = silver_sales(sales_stream(self.spark, source_path, max_files_per_trigger))
         facts = fact_sales(lines, self.dim_products, self.dim_customers)
-        writer = facts.writeStream.foreachBatch(self._process).option("checkpointLocation", checkpoint_path)
+        writer = month_lines(facts).writeStream.foreachBatch(self._process).option("checkpointLocation", checkpoint_path)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
         return writer.start()
 
     def current(self) -> DataFrame:
-        """The latest committed row of every month, sorted by year and month."""
-        results = self._read(f"{self.root}/results")
-        markers = self._committed()
-        committed = results.join(markers.select("batch", "attempt"), ["batch", "attempt"], "left_semi")
-        newest = W.partitionBy("order_year", "order_month").orderBy(F.col("batch").desc())
+        """Every month's trend from the committed micro-batches, sorted by year and month."""
+        batches = self.spark.read.parquet(f"{self.root}/batches")
+        committed = batches.join(self._committed().select("batch", "attempt"), ["batch", "attempt"], "left_semi")
         return (
-            committed.withColumn("__newest", F.row_number().over(newest))
-            .where(F.col("__newest") == 1)
-            .select(
-                F.col("order_year").cast("int"),
-                F.col("order_month").cast("int"),
-                "total_sales",
-                F.col("total_customers").cast("bigint"),
-                "total_quantity",
+            committed.groupBy("order_year", "order_month")
+            .agg(
+                F.sum("sales").cast("bigint").alias("total_sales"),
+                F.sum("new_customers").cast("bigint").alias("total_customers"),
+                F.sum("quantity").cast("bigint").alias("total_quantity"),
             )
+            .select(F.col("order_year").cast("int"), F.col("order_month").cast("int"), "total_sales", "total_customers", "total_quantity")
             .orderBy("order_year", "order_month")
         )

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from starmart.jobs import SourceModel
 from starmart.plans import analysis
-from starmart.streaming.monthly_trend import MonthlyTrendStream
+from starmart.streaming.monthly_trend import MonthlyTrendStream, month_lines
 from starmart.streaming.sales_ingest import read_ingested_sales, start_sales_ingest
 
 from .conftest import AS_OF
@@ -58,8 +58,8 @@ def test_replayed_batch_is_not_counted_twice(spark, small_dir, scratch):
     base = tempfile.mkdtemp(prefix="replay-", dir=scratch)
     model = SourceModel(spark, small_dir, AS_OF)
     trend = MonthlyTrendStream(spark, f"{base}/state", model.dim_products, model.dim_customers)
-    lines = model.fact_sales
+    lines = month_lines(model.fact_sales)
     trend._process(lines, 0)
     trend._process(lines, 0)  # a replay of the same batch after a restart
-    expected = [tuple(r) for r in analysis.monthly_trend(lines).collect()]
+    expected = [tuple(r) for r in analysis.monthly_trend(model.fact_sales).collect()]
     assert [tuple(r) for r in trend.current().collect()] == expected
