@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import completed_months, completed_years
 from ..functions.numbers import round_ratio, truncated_div
+from ..functions.text import concat_nullsafe
 from ..operators.joins import lookup_join
 from .analysis import MEAN_SCALE, dated, exact_mean, value_segment
 
@@ -63,7 +64,7 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: dt.date) -> D
     out = joined.select(
         "customer_key",
         "customer_number",
-        F.concat_ws("", F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
+        concat_nullsafe(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
         age.alias("age"),
         "last_order_date",
         completed_months("last_order_date", F.lit(as_of)).alias("recency"),

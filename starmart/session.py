@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. Adaptive execution coalesces small shuffle partitions, splits
@@ -49,7 +47,5 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     current = checkpoint_dir(spark)
     if current:
         return current
-    if "://" not in fallback:
-        os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
+    spark.sparkContext.setCheckpointDir(fallback)  # Spark creates the folder on the cluster's file system
     return spark.sparkContext.getCheckpointDir()

@@ -1,4 +1,5 @@
-"""Small hand-written star schemas for edge-case tests."""
+"""Small hand-written star schemas for edge-case tests. Names, keys, dates and amounts are made
+up for the tests."""
 
 import datetime as dt
 

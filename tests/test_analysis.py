@@ -1,3 +1,5 @@
+"""Edge cases on hand-written rows; every name, key, date and amount in them is made up for the test."""
+
 import datetime as dt
 from decimal import Decimal
 

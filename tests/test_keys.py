@@ -1,3 +1,5 @@
+"""Edge cases on hand-written rows; every name, key, date and amount in them is made up for the test."""
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
