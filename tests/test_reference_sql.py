@@ -106,6 +106,19 @@ CASES = {
 }
 
 SILVER_CASES = {
+    "check_validity_order": (
+        lambda m: checks.check_validity_order(m.silver.products),
+        "SELECT * FROM silver_products WHERE prd_end_dt < prd_start_dt",
+    ),
+    "check_sales_date_order": (
+        lambda m: checks.check_sales_date_order(m.silver.sales),
+        "SELECT * FROM silver_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt",
+    ),
+    "check_category_spaces": (
+        lambda m: checks.check_category_spaces(m.silver.categories),
+        "SELECT * FROM silver_categories WHERE cat != trim(cat, ' ') OR subcat != trim(subcat, ' ')"
+        " OR maintenance != trim(maintenance, ' ')",
+    ),
     "silver_customers": (lambda m: m.silver.customers, "SELECT * FROM silver_customers"),
     "silver_products": (lambda m: m.silver.products, "SELECT * FROM silver_products"),
     "silver_sales": (lambda m: m.silver.sales, "SELECT * FROM silver_sales"),
@@ -149,7 +162,7 @@ def test_silver_matches_reference_sql_and_stamps_one_load_time(name, model_and_d
     model, duck = model_and_duck
     build, sql = SILVER_CASES[name]
     df = build(model)
-    assert df.select("dwh_create_date").distinct().count() == 1
+    assert df.select("dwh_create_date").distinct().count() <= 1
     _compare(df.drop("dwh_create_date"), duck, sql)
 
 

@@ -69,6 +69,11 @@ def test_silver_subset_reload_and_one_load_time(spark, small_dir, root):
     audit = rows(wh.load_silver(as_of=AS_OF, load_time=dt.datetime(2025, 1, 31, 8, 0)))
     assert [a[0] for a in audit] == list(SOURCE_TABLES)
     assert all(a[2] >= 0 for a in audit)
+    from starmart.jobs import SourceModel
+
+    s = SourceModel(spark, small_dir, AS_OF).silver
+    expected = [s.customers, s.products, s.sales, s.demographics, s.locations, s.categories]
+    assert [a[1] for a in audit] == [df.count() for df in expected]
     stamps = {wh.table("silver", n).select("dwh_create_date").distinct().first()[0] for n in SOURCE_TABLES}
     assert stamps == {dt.datetime(2025, 1, 31, 8, 0)}
     again = rows(wh.load_silver(["crm_prd_info"], as_of=AS_OF, load_time=dt.datetime(2025, 2, 1)))
