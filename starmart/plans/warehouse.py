@@ -11,6 +11,9 @@ Every write goes to a new folder, so a failed or stopped job never touches what
 Publishing is one small commit record naming, for every layer, the folder of each table; readers
 (and the SQL views) follow the latest commit. A load replaces a layer by committing new folders,
 never by appending. Old run folders are left in place for the operator's retention policy.
+
+One job at a time writes to a warehouse root: a commit record is the previous map with the job's
+tables replaced, so two loads committing at the same moment would not see each other's tables.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from ..sources.extracts import read_extract
 from ..session import ensure_checkpoint_dir
 from . import gold as gd
 from . import reports
+from . import silver as sv
 
 LAYERS = ("bronze", "silver", "gold")
 REPORTS = ("report_customers", "report_products")
@@ -273,9 +277,10 @@ class Warehouse:
         self.publish(run_id, entries)
         return self._audit(entries, with_seconds=False)
 
-    def _silver_frames(self, bronze: dict[str, DataFrame], as_of: dt.date, load_time: dt.datetime) -> dict[str, DataFrame]:
-        from . import silver as sv
-
+    def _silver_frames(
+        self, bronze: dict[str, Callable[[], DataFrame]], as_of: dt.date, load_time: dt.datetime
+    ) -> dict[str, Callable[[], DataFrame]]:
+        """Builders of the six silver tables from builders of the bronze tables."""
         return {
             "crm_cust_info": lambda: sv.silver_customers(bronze["crm_cust_info"](), load_time),
             "crm_prd_info": lambda: sv.silver_products(bronze["crm_prd_info"](), load_time),
@@ -285,7 +290,7 @@ class Warehouse:
             "erp_px_cat_g1v2": lambda: sv.silver_categories(bronze["erp_px_cat_g1v2"](), load_time),
         }
 
-    def _silver_entries(self, run_id: str, bronze: dict, tables: Sequence[str], as_of: dt.date,
+    def _silver_entries(self, run_id: str, bronze: dict[str, Callable[[], DataFrame]], tables: Sequence[str], as_of: dt.date,
                         load_time: dt.datetime, done: dict) -> list[Entry]:
         frames = self._silver_frames(bronze, as_of, load_time)
         return self._write_all(run_id, [("silver", name, frames[name], "BASE TABLE", ()) for name in tables], done)
