@@ -156,3 +156,15 @@ def test_csv_extracts_round_trip(spark, small_dir, scratch):
     back = read_extract(spark, folder, "erp_px_cat_g1v2", fmt="csv")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, original.collect()), key=repr)
     assert back.where("maintenance IS NULL").count() == original.where("maintenance IS NULL").count() == 1
+
+
+def test_csv_keeps_quoted_empty_strings_and_reads_unquoted_empty_as_null(spark, scratch):
+    from starmart.sources.extracts import read_extract
+
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    os.makedirs(f"{folder}/erp_loc_a101.csv")
+    # made-up location rows: a quoted empty country, an unquoted empty one, and padded text
+    with open(f"{folder}/erp_loc_a101.csv/part-0.csv", "w") as handle:
+        handle.write('CID,CNTRY\r\nCU-1,""\r\nCU-2,\r\nCU-3, DE \r\n')
+    got = sorted(map(tuple, read_extract(spark, folder, "erp_loc_a101", fmt="csv").collect()))
+    assert got == [("CU-1", ""), ("CU-2", None), ("CU-3", " DE ")]
