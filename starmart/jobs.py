@@ -340,6 +340,18 @@ def yearly_sales_coverage(spark, source_dir, as_of=None):
     return analysis.yearly_sales_coverage(SourceModel(spark, source_dir, as_of).fact_sales)
 
 
+def sales_by_country_year(spark, source_dir, as_of=None):
+    """Revenue, orders, customers and units per order year and customer country."""
+    m = SourceModel(spark, source_dir, as_of)
+    return analysis.sales_by_country_year(m.fact_sales, m.dim_customers)
+
+
+def category_concentration_trend(spark, source_dir, as_of=None):
+    """Per month the leading category's share and the category concentration index."""
+    m = SourceModel(spark, source_dir, as_of)
+    return analysis.category_concentration_trend(m.fact_sales, m.dim_products)
+
+
 def product_cost_bands(spark, source_dir, as_of=None):
     """Current products per unit-cost band."""
     return analysis.product_cost_bands(SourceModel(spark, source_dir, as_of).dim_products)

@@ -244,6 +244,55 @@ def yearly_sales_coverage(fact: DataFrame) -> DataFrame:
     ).orderBy("order_year")
 
 
+def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, distinct orders, distinct customers and units per order year and customer country,
+    over dated sales; unmatched lines and customers without a location form the NULL country."""
+    countries = customers.select(F.col("customer_key").alias("__dim_customer_key"), "country")
+    lines = lookup_join(dated(fact), countries, "customer_key", "__dim_customer_key")
+    return (
+        lines.groupBy(F.year("order_date").cast("int").alias("order_year"), "country")
+        .agg(
+            F.sum("sales_amount").cast("bigint").alias("total_sales"),
+            F.countDistinct("order_number").alias("total_orders"),
+            F.countDistinct("customer_key").alias("total_customers"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+        )
+        .orderBy("order_year", F.col("total_sales").desc_nulls_first(), F.col("country").asc_nulls_last())
+    )
+
+
+def category_concentration_trend(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per calendar month, how much revenue depends on one category: the number of categories with
+    sales, the leading category (highest total, ties to the first name, NULL category last) and its
+    share of the month in percent, and the concentration index sum(share^2) over categories, from 1/n
+    for an even split to 1 for a single category. Shares are exact ratios rounded once."""
+    parts = dated(fact).groupBy(F.trunc("order_date", "month").alias("order_month"), "product_key").agg(
+        F.sum("sales_amount").alias("__part")
+    )
+    totals = (
+        _with_product_attr(parts, products, "category")
+        .groupBy("order_month", "category")
+        .agg(F.sum("__part").cast("bigint").alias("total"))
+        .where(F.col("total").isNotNull())
+    )
+    leader = W.partitionBy("order_month").orderBy(F.col("total").desc(), F.col("category").asc_nulls_last())
+    ranked = totals.withColumn("__position", F.row_number().over(leader))
+    per_month = ranked.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("categories"),
+        F.max(F.when(F.col("__position") == 1, F.struct(F.col("category"), F.col("total")))).alias("__top"),
+        F.sum("total").alias("__overall"),
+        F.sum(F.col("total").cast("decimal(38,0)") * F.col("total").cast("decimal(38,0)")).alias("__squares"),
+    )
+    overall = F.col("__overall").cast("decimal(38,0)")
+    return per_month.select(
+        F.col("order_month").cast("date"),
+        "categories",
+        F.col("__top.category").alias("top_category"),
+        round_ratio(F.col("__top.total").cast("decimal(38,0)") * F.lit(100), overall, 2).alias("top_share_pct"),
+        round_ratio(F.col("__squares"), overall * overall, 4).alias("concentration_index"),
+    ).orderBy("order_month")
+
+
 def cost_band(cost: Column) -> Column:
     """'Below 100'; '100-500' (both ends included); '500-1000' (above 500 up to 1000); else 'Above 1000',
     NULL included."""
@@ -471,6 +520,41 @@ FROM compared ORDER BY order_year
 """
 )
 
+SALES_BY_COUNTRY_YEAR_SQL = """
+SELECT CAST(year(f.order_date) AS INTEGER) AS order_year, c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       count(DISTINCT f.order_number) AS total_orders, count(DISTINCT f.customer_key) AS total_customers,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 3 DESC NULLS FIRST, 2 ASC NULLS LAST
+"""
+
+CATEGORY_CONCENTRATION_TREND_SQL = (
+    """
+WITH totals AS (
+    SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total
+    FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
+    WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY order_month ORDER BY total DESC, category ASC NULLS LAST) AS position
+    FROM totals WHERE total IS NOT NULL
+), per_month AS (
+    SELECT order_month, count(*) AS categories,
+           max(CASE WHEN position = 1 THEN category END) AS top_category,
+           max(CASE WHEN position = 1 THEN total END) AS top_total,
+           sum(total) AS overall, sum(CAST(total AS HUGEINT) * total) AS squares
+    FROM ranked GROUP BY order_month
+)
+SELECT order_month, categories, top_category,
+       CASE WHEN overall != 0 THEN """
+    + _RATIO2.format(n="top_total * 100", d="overall")
+    + """ END AS top_share_pct,
+       CASE WHEN overall != 0 THEN CAST(CAST(sign(squares) * ((20000 * abs(CAST(squares AS HUGEINT)) + CAST(overall AS HUGEINT) * overall)
+            // (2 * CAST(overall AS HUGEINT) * overall)) AS DECIMAL(38,0)) * 0.0001 AS DECIMAL(38,4)) END AS concentration_index
+FROM per_month ORDER BY order_month
+"""
+)
+
 APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
        count(DISTINCT customer_key) AS active_customers

@@ -107,3 +107,16 @@ def test_kpi_snapshot_labels(spark):
         "Total Nr. Orders": Decimal("2.00"), "Total Nr. Products": Decimal("1.00"), "Total Customers": Decimal("1.00"),
         "Total Customers with order": Decimal("1.00"),
     }
+
+
+def test_concentration_index_and_leader(spark):
+    p = products(spark, [(1, "A", "Bikes", 1), (2, "B", "Parts", 1), (3, "C", None, 1)])
+    f = fact(spark, [
+        ("S1", 1, 1, D(2020, 1, 1), 3, 1, 3), ("S2", 2, 1, D(2020, 1, 2), 1, 1, 1),
+        ("S3", 1, 1, D(2020, 2, 1), 2, 1, 2), ("S4", 2, 1, D(2020, 2, 1), 2, 1, 2), ("S5", 3, 1, D(2020, 2, 1), None, 1, None),
+    ])
+    got = rows(analysis.category_concentration_trend(f, p))
+    assert got == [
+        (D(2020, 1, 1), 2, "Bikes", Decimal("75.00"), Decimal("0.6250")),
+        (D(2020, 2, 1), 2, "Bikes", Decimal("50.00"), Decimal("0.5000")),
+    ]

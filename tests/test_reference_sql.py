@@ -66,6 +66,10 @@ CASES = {
     "product_cost_bands": (lambda m: analysis.product_cost_bands(m.dim_products), analysis.PRODUCT_COST_BANDS_SQL),
     "category_share_by_month": (lambda m: analysis.category_share_by_month(m.fact_sales, m.dim_products), analysis.CATEGORY_SHARE_BY_MONTH_SQL),
     "yearly_sales_coverage": (lambda m: analysis.yearly_sales_coverage(m.fact_sales), analysis.YEARLY_SALES_COVERAGE_SQL),
+    "sales_by_country_year": (lambda m: analysis.sales_by_country_year(m.fact_sales, m.dim_customers), analysis.SALES_BY_COUNTRY_YEAR_SQL),
+    "category_concentration_trend": (
+        lambda m: analysis.category_concentration_trend(m.fact_sales, m.dim_products), analysis.CATEGORY_CONCENTRATION_TREND_SQL,
+    ),
     "customer_segments": (lambda m: analysis.customer_segments(m.fact_sales), analysis.CUSTOMER_SEGMENTS_SQL),
     "report_customers": (lambda m: reports.report_customers(m.fact_sales, m.dim_customers, m.as_of), reports.REPORT_CUSTOMERS_SQL),
     "report_products": (lambda m: reports.report_products(m.fact_sales, m.dim_products, m.as_of), reports.REPORT_PRODUCTS_SQL),
