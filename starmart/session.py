@@ -16,6 +16,12 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoints written by the surrogate-key and ordered operators are removed by Spark once the
+    # DataFrames that use them are gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # streaming state (the distinct month-customer pairs of the monthly trend) lives off-heap in RocksDB
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
