@@ -38,19 +38,21 @@ def lookup_join(
     max_rows: int | None = None,
 ) -> DataFrame:
     """Left outer join of ``left`` to a lookup table on ``left_key = right_key`` (two distinct column
-    names); unmatched rows keep
-    NULLs and a key matching several lookup rows fans out.
-
-    The lookup is broadcast only when a row count proves it small. Otherwise Spark shuffles both
-    sides; rows with a NULL key can never match, so they bypass the join instead of all hashing to
-    one partition, and adaptive execution splits any other hot key (a best-selling product) across
-    tasks.
+    names); unmatched rows keep NULLs and a key matching several lookup rows fans out.
+
+    The lookup is broadcast only when a row count proves it small. Otherwise both sides are
+    shuffled, and the outer join is written as an inner join plus an anti join padded with NULLs:
+    adaptive execution can split a skewed partition on either side of an inner join (for an outer
+    join only on the outer side), so a hot key on the lookup side spreads over tasks too. Both joins
+    read the same shuffles. Rows with a NULL key can never match; they bypass the joins instead of
+    all hashing to one partition.
     """
+    on = F.col(left_key) == F.col(right_key)
     if fits_broadcast(right, max_rows):
-        return left.join(F.broadcast(right), F.col(left_key) == F.col(right_key), "left")
-    keyed = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
-    )
-    return keyed.unionByName(unkeyed)
+        return left.join(F.broadcast(right), on, "left")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    keyed = left.where(F.col(left_key).isNotNull())
+    matched = keyed.join(right, on, "inner")
+    unmatched = keyed.join(right, on, "left_anti").select(*[F.col(c) for c in left.columns], *padding)
+    unkeyed = left.where(F.col(left_key).isNull()).select(*[F.col(c) for c in left.columns], *padding)
+    return matched.unionByName(unmatched).unionByName(unkeyed)

@@ -179,3 +179,17 @@ def test_sorted_results_come_in_reference_order(model_and_duck):
         assert [tuple(x if not isinstance(x, float) else round(x, 9) for x in r) for r in got] == [
             tuple(x if not isinstance(x, float) else round(x, 9) for x in r) for r in expected
         ], name
+
+
+def test_star_without_broadcasts_matches_reference_sql(spark, data_root, monkeypatch):
+    """With the broadcast limit at zero every lookup takes the shuffle path (inner plus anti join,
+    NULL keys bypassing); the star schema and a report must not change."""
+    from starmart import config as cfg
+
+    monkeypatch.setattr(cfg, "BROADCAST_ROW_LIMIT", 0)
+    folder = os.path.join(data_root, "odd")
+    model = SourceModel(spark, folder, AS_OF)
+    duck = duck_with_extracts(folder)
+    for name in ("dim_customers", "fact_sales", "report_customers", "check_orphan_facts", "gender_reconciliation"):
+        build, sql = CASES[name]
+        _compare(build(model), duck, sql)
