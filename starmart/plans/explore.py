@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import completed_years
@@ -17,7 +17,7 @@ from ..functions.numbers import mean_rounded
 from ..operators.joins import lookup_join
 
 
-def _sum_bigint(col: str) -> F.Column:
+def _sum_bigint(col: str) -> Column:
     return F.sum(F.col(col)).cast("bigint")
 
 
@@ -135,7 +135,7 @@ def kpi_snapshot(fact: DataFrame, products: DataFrame, customers: DataFrame) ->
     ).unionByName(rows(fact_measures, [6]))
 
 
-def breakdown(df: DataFrame, by: str, measure: F.Column, name: str) -> DataFrame:
+def breakdown(df: DataFrame, by: str, measure: Column, name: str) -> DataFrame:
     """Group by ``by`` (NULL is a group) and sort by the measure, largest first with NULL first."""
     return df.groupBy(by).agg(measure.alias(name)).orderBy(F.col(name).desc_nulls_first())
 
