@@ -26,6 +26,10 @@ AS_OF_OPTION = "spark.starmart.asOf"
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+# Order-dependent steps (surrogate keys, next version) run as one window over inputs that a row count
+# proves to hold at most this many rows; larger inputs use a distributed, checkpointed global sort.
+SINGLE_TASK_ROW_LIMIT = 1_000_000
+
 # Longest string a bronze column may hold, counted in characters.
 MAX_STRING_CHARS = 50
 

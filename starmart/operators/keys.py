@@ -25,7 +25,7 @@ from pyspark.sql.window import Window as W
 
 from .ordered import MID as _MID
 from .ordered import PART as _PART
-from .ordered import globally_sorted
+from .ordered import fits_one_task, globally_sorted
 
 _COPIES, _FIRST = "__copies", "__first"
 
@@ -39,16 +39,23 @@ def assign_dense_key(
     key_name: str,
     order: Sequence[str | Column],
     chunk_rows: int = 1 << 20,
+    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Prepend ``key_name`` numbering all rows 1..N without gaps in ``order``.
 
     ``order`` holds column names (ascending, NULLs last) or sort expressions. Rows that tie on
     ``order`` are ordered by their remaining columns, so the numbering is reproducible; identical
-    rows take consecutive keys. Needs a checkpoint folder (``spark.checkpoint.dir``).
+    rows take consecutive keys. An input that a row count proves to hold at most ``single_task_rows``
+    rows (by default the configured limit) is numbered by one ``row_number`` window; larger inputs
+    take the distributed path described above, which needs a checkpoint folder
+    (``spark.checkpoint.dir``).
     """
     cols = df.columns
     named = {c for c in order if isinstance(c, str)}
     sort_exprs = [_asc(c) for c in order] + [F.col(c).asc_nulls_last() for c in cols if c not in named]
+    if fits_one_task(df, single_task_rows):
+        numbered = F.row_number().over(W.orderBy(*sort_exprs)).cast("bigint")
+        return df.select(numbered.alias(key_name), *cols)
 
     distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(_COPIES))
     ranked = globally_sorted(distinct_rows, sort_exprs)

@@ -16,8 +16,10 @@ def _check_dense(df, key="k"):
 def test_keys_follow_natural_order_and_are_dense(spark):
     data = [(i % 37, f"v{i % 5}") for i in range(500)] + [(None, "x"), (None, "x")]
     df = spark.createDataFrame(data, "id long, v string").repartition(7)
-    keyed = assign_dense_key(df, "k", ["id"])
+    keyed = assign_dense_key(df, "k", ["id"], single_task_rows=0)
     _check_dense(keyed)
+    small = assign_dense_key(df, "k", ["id"])
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, keyed.collect()))
     expected = df.withColumn(
         "k", F.row_number().over(W.orderBy(F.col("id").asc_nulls_last(), F.col("v").asc_nulls_last()))
     )
@@ -29,7 +31,7 @@ def test_keys_follow_natural_order_and_are_dense(spark):
 def test_large_copy_groups_are_split_and_stay_dense(spark):
     hot = [(7, "same")] * 300
     df = spark.createDataFrame(hot + [(1, "a"), (9, "z")], "id long, v string")
-    keyed = assign_dense_key(df, "k", ["id"], chunk_rows=16)
+    keyed = assign_dense_key(df, "k", ["id"], chunk_rows=16, single_task_rows=0)
     _check_dense(keyed)
     got = {}
     for r in keyed.collect():
@@ -42,7 +44,7 @@ def test_large_copy_groups_are_split_and_stay_dense(spark):
        st.integers(1, 5))
 def test_keys_do_not_depend_on_partitioning(spark, data, parts):
     df = spark.createDataFrame(data, "id long, v string").repartition(parts)
-    keyed = assign_dense_key(df, "k", ["id"])
+    keyed = assign_dense_key(df, "k", ["id"], single_task_rows=0)
     _check_dense(keyed)
     assert keyed.count() == len(data)
     order = sorted(keyed.collect(), key=lambda r: r.k)
@@ -66,6 +68,6 @@ def test_next_within_key_matches_lead_for_any_partitioning(spark):
     # one hot key holding most rows, a few small keys, NULL values and a NULL key
     data = [("hot", i, i if i % 7 else None) for i in range(400)] + [("a", 1, 10), ("a", 2, 20), ("b", 5, None), (None, 1, 1)]
     df = spark.createDataFrame(data, "k string, o int, v int").repartition(5)
-    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt")
+    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt", single_task_rows=0)
     expected = df.withColumn("nxt", F.lead("v").over(W.partitionBy("k").orderBy("o")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

@@ -41,12 +41,13 @@ def test_keep_latest_matches_brute_force(spark, data, parts):
 def test_next_within_key_matches_window_lead(spark, data, parts):
     indexed = [(k, i, v) for i, (k, _, v) in enumerate(data)]
     df = spark.createDataFrame(indexed, "k long, o long, v string").repartition(parts)
-    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt")
+    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt", single_task_rows=0)
     expected = df.withColumn("nxt", F.lead("v").over(W.partitionBy("k").orderBy("o")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
 def test_operators_accept_empty_input(spark):
     empty = spark.createDataFrame([], "id long, v string")
-    assert assign_dense_key(empty, "k", ["id"]).count() == 0
-    assert next_within_key(empty, "id", [F.col("v").asc()], "v", "nxt").count() == 0
+    for limit in (0, None):
+        assert assign_dense_key(empty, "k", ["id"], single_task_rows=limit).count() == 0
+        assert next_within_key(empty, "id", [F.col("v").asc()], "v", "nxt", single_task_rows=limit).count() == 0

@@ -78,9 +78,13 @@ def test_breakdowns_aggregate_before_joining_dimensions(star):
     assert "ReadSchema: struct<product_key:bigint,sales_amount:int>" in text
 
 
-def test_dense_keys_use_no_global_row_number(spark, small_dir):
+def test_large_dimensions_use_no_global_row_number(spark, small_dir, monkeypatch):
+    from starmart import config as cfg
     from starmart.jobs import SourceModel
 
+    monkeypatch.setattr(cfg, "SINGLE_TASK_ROW_LIMIT", 0)  # treat every input as too large for one task
     model = SourceModel(spark, small_dir, AS_OF)
     for df in (model.dim_customers, model.dim_products):
         assert "row_number" not in plan(df)
+    # validity ends: the lead runs per (product key, sort partition), not per product key
+    assert "__part" in plan(model.silver.products)
