@@ -586,7 +586,8 @@ def stream_sales_ingest(spark, source_dir, warehouse_dir=None):
 
 def stream_monthly_trend(spark, source_dir, as_of=None, warehouse_dir=None):
     """Stream the sales extract into the continuously maintained monthly trend and read it."""
-    root = (warehouse_dir or default_warehouse_root(spark, source_dir)) + "/streams/monthly_trend"
+    base = warehouse_dir or default_warehouse_root(spark, source_dir)
+    root = f"{base}/streams/monthly_trend_v{MonthlyTrendStream.LAYOUT_VERSION}"
     m = SourceModel(spark, source_dir, as_of)
     trend = MonthlyTrendStream(spark, root, m.dim_products, m.dim_customers)
     query = trend.start(_sales_glob(source_dir), f"{root}/_checkpoint")

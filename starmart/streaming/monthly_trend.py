@@ -65,6 +65,10 @@ def month_lines(facts: DataFrame) -> DataFrame:
 class MonthlyTrendStream:
     """Maintains the monthly trend under ``root`` from a stream of raw sales lines."""
 
+    # Version of the folder layout and state format; a new version starts from fresh folders, so
+    # a checkpoint of an older format is never resumed by code that cannot read it.
+    LAYOUT_VERSION = 2
+
     def __init__(self, spark: SparkSession, root: str, dim_products: DataFrame, dim_customers: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
