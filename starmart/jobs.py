@@ -295,6 +295,12 @@ def top_products_by_year_country(spark, source_dir, as_of=None, n=5):
     return ranking.top_products_by_year_country(m.fact_sales, m.dim_products, m.dim_customers, n)
 
 
+def top_products_by_month_country(spark, source_dir, as_of=None, n=5):
+    """Best-selling product names per calendar month and customer country, with shared ranks."""
+    m = SourceModel(spark, source_dir, as_of)
+    return ranking.top_products_by_month_country(m.fact_sales, m.dim_products, m.dim_customers, n)
+
+
 # Trends and segmentation
 def monthly_trend(spark, source_dir, as_of=None):
     """Sales, distinct customers and units per calendar month."""

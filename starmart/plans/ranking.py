@@ -102,31 +102,43 @@ def least_active_customers(fact: DataFrame, customers: DataFrame, n: int = 3) ->
     )
 
 
-def top_products_by_year_country(fact: DataFrame, products: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
-    """For each order year and customer country, the product names ranked n or better by revenue.
-
-    Dated lines are first summed per (year, product key, customer key); only those partial sums are
-    joined to the dimensions and regrouped by (year, country, name). Groups with a NULL total are left
-    out; equal totals share a rank and the next rank skips.
+def _top_products_by_period_country(
+    fact: DataFrame, products: DataFrame, customers: DataFrame, period, period_name: str, n: int
+) -> DataFrame:
+    """Product names ranked n or better by revenue within each period and customer country.
+
+    Dated lines are first summed per (period, product key, customer key); only those partial sums are
+    joined to the dimensions and regrouped by (period, country, name). Groups with a NULL total are
+    left out; equal totals share a rank and the next rank skips.
     """
     dated = fact.where(F.col("order_date").isNotNull())
-    parts = dated.groupBy(F.year("order_date").alias("order_year"), "product_key", "customer_key").agg(
+    parts = dated.groupBy(period.alias(period_name), "product_key", "customer_key").agg(
         F.sum("sales_amount").alias("__part")
     )
     names = products.select(F.col("product_key").alias("__dim_product_key"), "product_name")
     countries = customers.select(F.col("customer_key").alias("__dim_customer_key"), "country")
     joined = lookup_join(lookup_join(parts, names, "product_key", "__dim_product_key"), countries, "customer_key", "__dim_customer_key")
     totals = (
-        joined.groupBy("order_year", "country", "product_name")
+        joined.groupBy(period_name, "country", "product_name")
         .agg(F.sum("__part").cast("bigint").alias("total_revenue"))
         .where(F.col("total_revenue").isNotNull())
     )
-    by_group = W.partitionBy("order_year", "country").orderBy(F.col("total_revenue").desc())
-    return (
-        totals.withColumn("rank_products", F.rank().over(by_group))
-        .where(F.col("rank_products") <= n)
-        .select(F.col("order_year").cast("int"), "country", "product_name", "total_revenue", "rank_products")
-    )
+    by_group = W.partitionBy(period_name, "country").orderBy(F.col("total_revenue").desc())
+    return totals.withColumn("rank_products", F.rank().over(by_group)).where(F.col("rank_products") <= n)
+
+
+def top_products_by_year_country(fact: DataFrame, products: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
+    """For each order year and customer country, the product names ranked n or better by revenue."""
+    ranked = _top_products_by_period_country(fact, products, customers, F.year("order_date"), "order_year", n)
+    return ranked.select(F.col("order_year").cast("int"), "country", "product_name", "total_revenue", "rank_products")
+
+
+def top_products_by_month_country(fact: DataFrame, products: DataFrame, customers: DataFrame, n: int = 5) -> DataFrame:
+    """For each calendar month and customer country, the product names ranked n or better by revenue,
+    to follow the best sellers over time at the dashboard's monthly grain."""
+    month = F.trunc("order_date", "month")
+    ranked = _top_products_by_period_country(fact, products, customers, month, "order_month", n)
+    return ranked.select(F.col("order_month").cast("date"), "country", "product_name", "total_revenue", "rank_products")
 
 
 # Reference SQL over the star schema.
@@ -183,3 +195,18 @@ FROM (
 WHERE total_revenue IS NOT NULL
 QUALIFY rank_products <= 5
 """
+TOP_PRODUCTS_BY_MONTH_COUNTRY_SQL = """
+SELECT order_month, country, product_name, total_revenue,
+       CAST(rank() OVER (PARTITION BY order_month, country ORDER BY total_revenue DESC) AS INTEGER) AS rank_products
+FROM (
+    SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS order_month, c.country, p.product_name,
+           CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+    FROM fact_sales f
+    LEFT JOIN dim_products p ON p.product_key = f.product_key
+    LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+    WHERE f.order_date IS NOT NULL
+    GROUP BY 1, 2, 3
+) t
+WHERE total_revenue IS NOT NULL
+QUALIFY rank_products <= 5
+"""

@@ -56,6 +56,10 @@ CASES = {
         lambda m: ranking.top_products_by_year_country(m.fact_sales, m.dim_products, m.dim_customers),
         ranking.TOP_PRODUCTS_BY_YEAR_COUNTRY_SQL,
     ),
+    "top_products_by_month_country": (
+        lambda m: ranking.top_products_by_month_country(m.fact_sales, m.dim_products, m.dim_customers),
+        ranking.TOP_PRODUCTS_BY_MONTH_COUNTRY_SQL,
+    ),
     "monthly_trend": (lambda m: analysis.monthly_trend(m.fact_sales), analysis.MONTHLY_TREND_SQL),
     "cumulative_sales": (lambda m: analysis.cumulative_sales(m.fact_sales), analysis.CUMULATIVE_SALES_SQL),
     "product_yearly_performance": (
