@@ -4,7 +4,7 @@
     python -m starmart bronze   --source DIR [--warehouse DIR]
     python -m starmart silver   --source DIR [--warehouse DIR] [--tables a,b] [--as-of ...]
     python -m starmart gold     --source DIR [--warehouse DIR] [--as-of ...]
-    python -m starmart show JOB --source DIR [--as-of ...] [--rows N]
+    python -m starmart show JOB (--source DIR | --warehouse DIR) [--as-of ...] [--rows N]
 
 Without --warehouse the warehouse lives under the session's ``spark.sql.warehouse.dir``. The Spark
 master and other settings come from ``spark-submit`` or the environment, as usual.
@@ -23,7 +23,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="starmart")
     parser.add_argument("command", choices=["refresh", "bronze", "silver", "gold", "show"])
     parser.add_argument("job", nargs="?")
-    parser.add_argument("--source", required=True, help="folder holding the six raw extracts")
+    parser.add_argument("--source", help="folder holding the six raw extracts")
     parser.add_argument("--warehouse", help="warehouse root folder shared by all executors")
     parser.add_argument("--as-of", help="reporting date standing for today")
     parser.add_argument("--tables", help="comma-separated silver tables to reload")
@@ -31,13 +31,16 @@ def main(argv=None) -> None:
     parser.add_argument("--rows", type=int, default=50)
     args = parser.parse_args(argv)
 
+    if not args.source and not (args.command == "show" and args.warehouse):
+        parser.error("--source is required (show also accepts --warehouse alone)")
     spark = build_session()
     if args.command == "show":
         if not args.job or not hasattr(jobs, args.job):
             parser.error("show needs the name of a job in starmart.jobs")
         fn = getattr(jobs, args.job)
         kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in fn.__code__.co_varnames else {}
-        fn(spark, args.source, **kwargs).show(args.rows, truncate=False)
+        source = Warehouse(spark, args.warehouse) if args.source is None else args.source
+        fn(spark, source, **kwargs).show(args.rows, truncate=False)
         return
     wh = Warehouse(spark, args.warehouse or jobs.default_warehouse_root(spark, args.source))
     if args.command == "refresh":

@@ -1,8 +1,10 @@
 """Named jobs: each computes one result from the raw extracts in a source folder.
 
 Every job takes ``(spark, source_dir)`` plus optional parameters and returns a lazy DataFrame. The
-silver and gold layers are derived on the way, and only as far as the job needs them. Reporting
-parameters default to the deployment settings in :mod:`starmart.config`.
+silver and gold layers are derived on the way, and only as far as the job needs them. Instead of a
+folder, the analysis and check jobs also accept a :class:`~starmart.plans.warehouse.Warehouse`;
+they then read its committed tables. Reporting parameters default to the deployment settings in
+:mod:`starmart.config`.
 
 Jobs that maintain the stored warehouse (loads, refresh, profiles, streams) live in
 :mod:`starmart.plans.warehouse` and :mod:`starmart.streaming`; their job entry points are at the end
@@ -23,6 +25,7 @@ from .plans import analysis, checks, dashboard, explore, ranking, reports
 from .plans import gold as gd
 from .plans.warehouse import Warehouse
 from .session import ensure_checkpoint_dir
+from .schemas import FACT_SALES, columns
 from .sources.extracts import extract_path, read_extracts
 from .streaming.monthly_trend import MonthlyTrendStream
 from .streaming.sales_ingest import read_ingested_sales, start_sales_ingest
@@ -74,6 +77,46 @@ class SourceModel:
         return gd.fact_sales(self.silver.sales, self.dim_products, self.dim_customers)
 
 
+class WarehouseModel:
+    """The same layers as SourceModel, read from a warehouse's committed tables instead of being
+    derived from extracts. The fact keeps its ``order_year`` partition column, so date slices prune."""
+
+    def __init__(self, warehouse: Warehouse, as_of=None):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+        self.as_of = config.resolve_as_of(warehouse.spark, as_of)
+
+    @cached_property
+    def extracts(self):
+        from .sources.extracts import Extracts
+        from .schemas import SOURCE_TABLES
+
+        return Extracts(**{name: self.warehouse.table("bronze", name) for name in SOURCE_TABLES})
+
+    @cached_property
+    def silver(self) -> gd.Silver:
+        return self.warehouse.silver()
+
+    @cached_property
+    def dim_customers(self) -> DataFrame:
+        return self.warehouse.table("gold", "dim_customers")
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return self.warehouse.table("gold", "dim_products")
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self.warehouse.table("gold", "fact_sales")
+
+
+def _model(spark, source, as_of=None, load_time=None):
+    """A model of ``source``: a folder of extracts, or a Warehouse whose committed tables are read."""
+    if isinstance(source, Warehouse):
+        return WarehouseModel(source, as_of)
+    return SourceModel(spark, source, as_of, load_time)
+
+
 def _slice_args(date_from, date_to, countries):
     date_from = config.DASHBOARD_DATE_FROM if date_from is _UNSET else date_from
     date_to = config.DASHBOARD_DATE_TO if date_to is _UNSET else date_to
@@ -84,300 +127,300 @@ def _slice_args(date_from, date_to, countries):
 # Silver
 def silver_customers(spark, source_dir, load_time=None):
     """One clean row per CRM customer id: latest row kept, names trimmed, codes decoded."""
-    return SourceModel(spark, source_dir, load_time=load_time).silver.customers
+    return _model(spark, source_dir, load_time=load_time).silver.customers
 
 
 def silver_products(spark, source_dir, load_time=None):
     """Every product version with its category id, defaulted cost, decoded line and validity end."""
-    return SourceModel(spark, source_dir, load_time=load_time).silver.products
+    return _model(spark, source_dir, load_time=load_time).silver.products
 
 
 def silver_sales(spark, source_dir, load_time=None):
     """Sales lines with typed dates and repaired amounts and prices; no line dropped."""
-    return SourceModel(spark, source_dir, load_time=load_time).silver.sales
+    return _model(spark, source_dir, load_time=load_time).silver.sales
 
 
 def silver_demographics(spark, source_dir, as_of=None, load_time=None):
     """ERP demographics with conformed keys, future birthdates removed and gender decoded."""
-    return SourceModel(spark, source_dir, as_of, load_time).silver.demographics
+    return _model(spark, source_dir, as_of, load_time).silver.demographics
 
 
 def silver_locations(spark, source_dir, load_time=None):
     """ERP locations with conformed keys and normalised countries."""
-    return SourceModel(spark, source_dir, load_time=load_time).silver.locations
+    return _model(spark, source_dir, load_time=load_time).silver.locations
 
 
 def silver_categories(spark, source_dir, load_time=None):
     """The ERP category lookup with a load time."""
-    return SourceModel(spark, source_dir, load_time=load_time).silver.categories
+    return _model(spark, source_dir, load_time=load_time).silver.categories
 
 
 # Gold
 def dim_customers(spark, source_dir, as_of=None):
     """Customer dimension with a dense surrogate key."""
-    return SourceModel(spark, source_dir, as_of).dim_customers
+    return _model(spark, source_dir, as_of).dim_customers
 
 
 def dim_products(spark, source_dir, as_of=None):
     """Product dimension of current versions with a dense surrogate key."""
-    return SourceModel(spark, source_dir, as_of).dim_products
+    return _model(spark, source_dir, as_of).dim_products
 
 
 def fact_sales(spark, source_dir, as_of=None):
     """Sales fact keyed by the surrogate keys of the same run's dimensions."""
-    return SourceModel(spark, source_dir, as_of).fact_sales
+    return _model(spark, source_dir, as_of).fact_sales.select(*columns(FACT_SALES))
 
 
 def gender_reconciliation(spark, source_dir, as_of=None):
     """How CRM and ERP gender values combine into the resolved gender."""
-    s = SourceModel(spark, source_dir, as_of).silver
+    s = _model(spark, source_dir, as_of).silver
     return gd.gender_reconciliation(s.customers, s.demographics)
 
 
 # Exploration
 def profile_columns(spark, source_dir, as_of=None):
     """Position, type and NULL count of every customer-dimension column."""
-    return explore.profile_columns(SourceModel(spark, source_dir, as_of).dim_customers)
+    return explore.profile_columns(_model(spark, source_dir, as_of).dim_customers)
 
 
 def distinct_countries(spark, source_dir, as_of=None):
     """The customer country domain."""
-    return explore.distinct_countries(SourceModel(spark, source_dir, as_of).dim_customers)
+    return explore.distinct_countries(_model(spark, source_dir, as_of).dim_customers)
 
 
 def product_hierarchy(spark, source_dir, as_of=None):
     """Distinct category, subcategory and product name triples, sorted."""
-    return explore.product_hierarchy(SourceModel(spark, source_dir, as_of).dim_products)
+    return explore.product_hierarchy(_model(spark, source_dir, as_of).dim_products)
 
 
 def order_date_range(spark, source_dir, as_of=None):
     """First and last order dates and the completed years between them."""
-    return explore.order_date_range(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.order_date_range(_model(spark, source_dir, as_of).fact_sales)
 
 
 def customer_age_range(spark, source_dir, as_of=None):
     """Oldest and youngest birthdates and the ages they give on the reporting date."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return explore.customer_age_range(m.dim_customers, m.as_of)
 
 
 def total_sales(spark, source_dir, as_of=None):
     """Total revenue."""
-    return explore.total_sales(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.total_sales(_model(spark, source_dir, as_of).fact_sales)
 
 
 def total_items(spark, source_dir, as_of=None):
     """Total units sold."""
-    return explore.total_items(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.total_items(_model(spark, source_dir, as_of).fact_sales)
 
 
 def avg_price(spark, source_dir, as_of=None):
     """Unweighted mean line price to two places."""
-    return explore.avg_price(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.avg_price(_model(spark, source_dir, as_of).fact_sales)
 
 
 def total_orders(spark, source_dir, as_of=None):
     """Distinct orders."""
-    return explore.total_orders(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.total_orders(_model(spark, source_dir, as_of).fact_sales)
 
 
 def total_products(spark, source_dir, as_of=None):
     """Current products."""
-    return explore.total_products(SourceModel(spark, source_dir, as_of).dim_products)
+    return explore.total_products(_model(spark, source_dir, as_of).dim_products)
 
 
 def total_customers(spark, source_dir, as_of=None):
     """Customer dimension rows."""
-    return explore.total_customers(SourceModel(spark, source_dir, as_of).dim_customers)
+    return explore.total_customers(_model(spark, source_dir, as_of).dim_customers)
 
 
 def ordering_customers(spark, source_dir, as_of=None):
     """Distinct customers with sales."""
-    return explore.ordering_customers(SourceModel(spark, source_dir, as_of).fact_sales)
+    return explore.ordering_customers(_model(spark, source_dir, as_of).fact_sales)
 
 
 def kpi_snapshot(spark, source_dir, as_of=None):
     """The seven headline measures as labelled rows."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return explore.kpi_snapshot(m.fact_sales, m.dim_products, m.dim_customers)
 
 
 def customers_by_country(spark, source_dir, as_of=None):
     """Customers per country, largest first."""
-    return explore.customers_by_country(SourceModel(spark, source_dir, as_of).dim_customers)
+    return explore.customers_by_country(_model(spark, source_dir, as_of).dim_customers)
 
 
 def customers_by_gender(spark, source_dir, as_of=None):
     """Customers per resolved gender, largest first."""
-    return explore.customers_by_gender(SourceModel(spark, source_dir, as_of).dim_customers)
+    return explore.customers_by_gender(_model(spark, source_dir, as_of).dim_customers)
 
 
 def products_by_category(spark, source_dir, as_of=None):
     """Current products per category, largest first."""
-    return explore.products_by_category(SourceModel(spark, source_dir, as_of).dim_products)
+    return explore.products_by_category(_model(spark, source_dir, as_of).dim_products)
 
 
 def avg_cost_by_category(spark, source_dir, as_of=None):
     """Mean unit cost per category, highest first."""
-    return explore.avg_cost_by_category(SourceModel(spark, source_dir, as_of).dim_products)
+    return explore.avg_cost_by_category(_model(spark, source_dir, as_of).dim_products)
 
 
 def revenue_by_category(spark, source_dir, as_of=None):
     """Revenue per category over all sales, largest first."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return explore.revenue_by_category(m.fact_sales, m.dim_products)
 
 
 def revenue_by_customer(spark, source_dir, as_of=None):
     """Revenue per customer natural id and name, largest first."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return explore.revenue_by_customer(m.fact_sales, m.dim_customers)
 
 
 def quantity_by_country(spark, source_dir, as_of=None):
     """Units per customer country, largest first."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return explore.quantity_by_country(m.fact_sales, m.dim_customers)
 
 
 # Rankings
 def top_products_matched(spark, source_dir, as_of=None, n=5):
     """Highest-revenue product names among matched sales."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products_matched(m.fact_sales, m.dim_products, n)
 
 
 def top_products_numbered(spark, source_dir, as_of=None, n=5):
     """Highest-revenue product names among matched sales, with positions."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products_numbered(m.fact_sales, m.dim_products, n)
 
 
 def bottom_products_matched(spark, source_dir, as_of=None, n=5):
     """Lowest-revenue product names among matched sales."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.bottom_products_matched(m.fact_sales, m.dim_products, n)
 
 
 def top_products(spark, source_dir, as_of=None, n=5):
     """Highest-revenue product names over all sales; unmatched sales compete as one group."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products(m.fact_sales, m.dim_products, n)
 
 
 def top_products_with_ties(spark, source_dir, as_of=None, n=5):
     """Product names ranked n or better, ties sharing a rank."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products_with_ties(m.fact_sales, m.dim_products, n)
 
 
 def bottom_products(spark, source_dir, as_of=None, n=5):
     """Lowest-revenue product names over all sales."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.bottom_products(m.fact_sales, m.dim_products, n)
 
 
 def top_customers(spark, source_dir, as_of=None, n=10):
     """Biggest spenders; unmatched sales compete as one group."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_customers(m.fact_sales, m.dim_customers, n)
 
 
 def least_active_customers(spark, source_dir, as_of=None, n=3):
     """Buyers with the fewest distinct orders."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.least_active_customers(m.fact_sales, m.dim_customers, n)
 
 
 def top_products_by_year_country(spark, source_dir, as_of=None, n=5):
     """Best-selling product names per order year and customer country, with shared ranks."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products_by_year_country(m.fact_sales, m.dim_products, m.dim_customers, n)
 
 
 def top_products_by_month_country(spark, source_dir, as_of=None, n=5):
     """Best-selling product names per calendar month and customer country, with shared ranks."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return ranking.top_products_by_month_country(m.fact_sales, m.dim_products, m.dim_customers, n)
 
 
 # Trends and segmentation
 def monthly_trend(spark, source_dir, as_of=None):
     """Sales, distinct customers and units per calendar month."""
-    return analysis.monthly_trend(SourceModel(spark, source_dir, as_of).fact_sales)
+    return analysis.monthly_trend(_model(spark, source_dir, as_of).fact_sales)
 
 
 def approx_monthly_active_customers(spark, source_dir, as_of=None):
     """Approximate distinct buying customers per calendar month."""
-    return analysis.approx_monthly_active_customers(SourceModel(spark, source_dir, as_of).fact_sales)
+    return analysis.approx_monthly_active_customers(_model(spark, source_dir, as_of).fact_sales)
 
 
 def cumulative_sales(spark, source_dir, as_of=None):
     """Monthly sales with running total and running mean of monthly mean prices."""
-    return analysis.cumulative_sales(SourceModel(spark, source_dir, as_of).fact_sales)
+    return analysis.cumulative_sales(_model(spark, source_dir, as_of).fact_sales)
 
 
 def product_yearly_performance(spark, source_dir, as_of=None):
     """Yearly product sales against the product's mean year and its previous year."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.product_yearly_performance(m.fact_sales, m.dim_products)
 
 
 def category_share(spark, source_dir, as_of=None):
     """Each category's share of all revenue."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.category_share(m.fact_sales, m.dim_products)
 
 
 def category_share_by_year(spark, source_dir, as_of=None):
     """Each category's share of its year's revenue."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.category_share_by_year(m.fact_sales, m.dim_products)
 
 
 def category_share_by_month(spark, source_dir, as_of=None):
     """Each category's share of its month's revenue."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.category_share_by_month(m.fact_sales, m.dim_products)
 
 
 def yearly_sales_coverage(spark, source_dir, as_of=None):
     """Yearly sales with the share of the year the data covers and full-year comparisons."""
-    return analysis.yearly_sales_coverage(SourceModel(spark, source_dir, as_of).fact_sales)
+    return analysis.yearly_sales_coverage(_model(spark, source_dir, as_of).fact_sales)
 
 
 def sales_by_country_year(spark, source_dir, as_of=None):
     """Revenue, orders, customers and units per order year and customer country."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.sales_by_country_year(m.fact_sales, m.dim_customers)
 
 
 def category_concentration_trend(spark, source_dir, as_of=None):
     """Per month the leading category's share and the category concentration index."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return analysis.category_concentration_trend(m.fact_sales, m.dim_products)
 
 
 def product_cost_bands(spark, source_dir, as_of=None):
     """Current products per unit-cost band."""
-    return analysis.product_cost_bands(SourceModel(spark, source_dir, as_of).dim_products)
+    return analysis.product_cost_bands(_model(spark, source_dir, as_of).dim_products)
 
 
 def customer_segments(spark, source_dir, as_of=None):
     """Customers per value segment."""
-    return analysis.customer_segments(SourceModel(spark, source_dir, as_of).fact_sales)
+    return analysis.customer_segments(_model(spark, source_dir, as_of).fact_sales)
 
 
 # Reports
 def report_customers(spark, source_dir, as_of=None):
     """The customer report."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return reports.report_customers(m.fact_sales, m.dim_customers, m.as_of)
 
 
 def report_products(spark, source_dir, as_of=None):
     """The product report."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return reports.report_products(m.fact_sales, m.dim_products, m.as_of)
 
 
@@ -388,147 +431,147 @@ def _sliced(m: SourceModel, date_from, date_to, countries) -> DataFrame:
 
 def slice_sales(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
     """Fact rows of the dashboard slice (by default the dashboard's saved slicer; None removes a filter)."""
-    return _sliced(SourceModel(spark, source_dir, as_of), date_from, date_to, countries)
+    return _sliced(_model(spark, source_dir, as_of), date_from, date_to, countries)
 
 
 def dashboard_kpis(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
     """The four KPI cards of the dashboard slice."""
-    return dashboard.dashboard_kpis(_sliced(SourceModel(spark, source_dir, as_of), date_from, date_to, countries))
+    return dashboard.dashboard_kpis(_sliced(_model(spark, source_dir, as_of), date_from, date_to, countries))
 
 
 def dashboard_sales_by_year(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
     """Yearly sales of the dashboard slice."""
-    return dashboard.dashboard_sales_by_year(_sliced(SourceModel(spark, source_dir, as_of), date_from, date_to, countries))
+    return dashboard.dashboard_sales_by_year(_sliced(_model(spark, source_dir, as_of), date_from, date_to, countries))
 
 
 def dashboard_sales_by_category(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
     """Sales per category of the dashboard slice."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return dashboard.dashboard_sales_by_category(_sliced(m, date_from, date_to, countries), m.dim_products)
 
 
 def dashboard_top_products(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
     """The ten best-selling product names of the dashboard slice."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return dashboard.dashboard_top_products(_sliced(m, date_from, date_to, countries), m.dim_products)
 
 
 def approx_dashboard_kpis(spark, source_dir, as_of=None):
     """The KPI cards over all sales with approximate distinct counts."""
-    return dashboard.approx_dashboard_kpis(SourceModel(spark, source_dir, as_of).fact_sales)
+    return dashboard.approx_dashboard_kpis(_model(spark, source_dir, as_of).fact_sales)
 
 
 # Quality checks
 def check_customer_id(spark, source_dir):
     """Repeated or NULL customer ids in silver."""
-    return checks.check_customer_id(SourceModel(spark, source_dir).silver.customers)
+    return checks.check_customer_id(_model(spark, source_dir).silver.customers)
 
 
 def check_customer_spaces(spark, source_dir):
     """Untrimmed silver customer first names."""
-    return checks.check_customer_spaces(SourceModel(spark, source_dir).silver.customers)
+    return checks.check_customer_spaces(_model(spark, source_dir).silver.customers)
 
 
 def domain_gender(spark, source_dir):
     """Gender values in use in silver customers."""
-    return checks.domain_gender(SourceModel(spark, source_dir).silver.customers)
+    return checks.domain_gender(_model(spark, source_dir).silver.customers)
 
 
 def domain_marital_status(spark, source_dir):
     """Marital status values in use in silver customers."""
-    return checks.domain_marital_status(SourceModel(spark, source_dir).silver.customers)
+    return checks.domain_marital_status(_model(spark, source_dir).silver.customers)
 
 
 def check_product_id(spark, source_dir):
     """Repeated or NULL product version ids in silver."""
-    return checks.check_product_id(SourceModel(spark, source_dir).silver.products)
+    return checks.check_product_id(_model(spark, source_dir).silver.products)
 
 
 def check_product_spaces(spark, source_dir):
     """Untrimmed silver product names."""
-    return checks.check_product_spaces(SourceModel(spark, source_dir).silver.products)
+    return checks.check_product_spaces(_model(spark, source_dir).silver.products)
 
 
 def check_product_cost(spark, source_dir):
     """Negative or missing silver product costs."""
-    return checks.check_product_cost(SourceModel(spark, source_dir).silver.products)
+    return checks.check_product_cost(_model(spark, source_dir).silver.products)
 
 
 def domain_product_line(spark, source_dir):
     """Product line values in use in silver."""
-    return checks.domain_product_line(SourceModel(spark, source_dir).silver.products)
+    return checks.domain_product_line(_model(spark, source_dir).silver.products)
 
 
 def check_validity_order(spark, source_dir):
     """Silver product versions whose validity ends before it starts."""
-    return checks.check_validity_order(SourceModel(spark, source_dir).silver.products)
+    return checks.check_validity_order(_model(spark, source_dir).silver.products)
 
 
 def check_int_dates(spark, source_dir):
     """Implausible integer ship dates in the raw sales extract."""
-    return checks.check_int_dates(SourceModel(spark, source_dir).extracts.crm_sales_details)
+    return checks.check_int_dates(_model(spark, source_dir).extracts.crm_sales_details)
 
 
 def check_sales_date_order(spark, source_dir):
     """Silver sales lines ordered after their ship or due date."""
-    return checks.check_sales_date_order(SourceModel(spark, source_dir).silver.sales)
+    return checks.check_sales_date_order(_model(spark, source_dir).silver.sales)
 
 
 def check_sales_arithmetic(spark, source_dir):
     """Inconsistent silver amounts, quantities and prices with their repair."""
-    return checks.check_sales_arithmetic(SourceModel(spark, source_dir).silver.sales)
+    return checks.check_sales_arithmetic(_model(spark, source_dir).silver.sales)
 
 
 def check_birthdate_range(spark, source_dir, as_of=None):
     """Implausible silver birthdates."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return checks.check_birthdate_range(m.silver.demographics, m.as_of)
 
 
 def preview_gender_mapping(spark, source_dir, as_of=None):
     """Distinct silver demographic genders next to their decoding."""
-    return checks.preview_gender_mapping(SourceModel(spark, source_dir, as_of).silver.demographics)
+    return checks.preview_gender_mapping(_model(spark, source_dir, as_of).silver.demographics)
 
 
 def preview_location_keys(spark, source_dir):
     """Silver location keys with hyphens removed."""
-    return checks.preview_location_keys(SourceModel(spark, source_dir).silver.locations)
+    return checks.preview_location_keys(_model(spark, source_dir).silver.locations)
 
 
 def domain_country(spark, source_dir):
     """Distinct normalised countries of silver locations, sorted."""
-    return checks.domain_country(SourceModel(spark, source_dir).silver.locations)
+    return checks.domain_country(_model(spark, source_dir).silver.locations)
 
 
 def check_category_spaces(spark, source_dir):
     """Silver category rows with untrimmed text."""
-    return checks.check_category_spaces(SourceModel(spark, source_dir).silver.categories)
+    return checks.check_category_spaces(_model(spark, source_dir).silver.categories)
 
 
 def domain_maintenance(spark, source_dir):
     """Maintenance flag values in use in silver."""
-    return checks.domain_maintenance(SourceModel(spark, source_dir).silver.categories)
+    return checks.domain_maintenance(_model(spark, source_dir).silver.categories)
 
 
 def check_customer_key(spark, source_dir, as_of=None):
     """Repeated surrogate keys in the customer dimension."""
-    return checks.check_customer_key(SourceModel(spark, source_dir, as_of).dim_customers)
+    return checks.check_customer_key(_model(spark, source_dir, as_of).dim_customers)
 
 
 def check_product_key(spark, source_dir, as_of=None):
     """Repeated surrogate keys in the product dimension."""
-    return checks.check_product_key(SourceModel(spark, source_dir, as_of).dim_products)
+    return checks.check_product_key(_model(spark, source_dir, as_of).dim_products)
 
 
 def check_dimension_natural_keys(spark, source_dir, as_of=None):
     """Natural keys repeated in the dimensions."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return checks.check_dimension_natural_keys(m.dim_customers, m.dim_products)
 
 
 def check_orphan_facts(spark, source_dir, as_of=None):
     """Fact rows lacking a customer or a product."""
-    m = SourceModel(spark, source_dir, as_of)
+    m = _model(spark, source_dir, as_of)
     return checks.check_orphan_facts(m.fact_sales, m.dim_customers, m.dim_products)
 
 
