@@ -14,13 +14,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that every executor reaches, the cluster's ``spark.checkpoint.dir``.
+    Only a session that sets none, such as a local run, uses a folder beside its warehouse."""
+    return ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+
+
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept as a reliable checkpoint, so that several readers share it and a
-    lost executor costs no recomputation.
-
-    The folder is the cluster's ``spark.checkpoint.dir``. Only a session that sets none, such as a
-    local run, keeps its checkpoints beside its warehouse.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    """``df`` computed once and kept as a reliable checkpoint in the shared folder, so that several
+    readers share it and a lost executor costs no recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
