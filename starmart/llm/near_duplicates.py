@@ -8,8 +8,9 @@
 2. *Band.* Nodes that agree in a whole band of parts meet in a bucket.
 3. *Verify.* In every bucket the most central node, the one that meets most others, is compared with
    the rest by exact multiset overlap, which settles large groups of copies in as many comparisons as
-   they have members. What a bucket still holds apart is then compared pairwise in small buckets; in
-   large ones only nodes that share one of their rarest shingles are, since similar multisets must.
+   they have members. What a bucket still holds apart is then compared pairwise in small buckets. In
+   large ones only nodes that share one of their rarest shingles are, since similar multisets must; if
+   many nodes hold even that shingle, both texts are close to the central one, which has linked them.
 4. *Join.* Connected components of the verified links are the groups.
 """
 
@@ -30,7 +31,7 @@ from .words import Words, mixed, run_hashes, slices, split_words
 SHINGLE, SIMILARITY = 5, 0.8
 #: Bands and parts of each: a pair of the least similarity misses all bands once in 17,000 times.
 BANDS, PARTS = 32, 6
-#: Buckets up to this size are finished pair by pair.
+#: Nodes that share a bucket, or a rare shingle, up to this number are compared pair by pair.
 SMALL_BUCKET = 32
 #: Members that a task compares with one central node.
 GROUP = 500
@@ -161,7 +162,7 @@ def _sharing_rare(apart: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
     known = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
     ranked = known.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"), F.sum("times").alias("total"))
     rarest = ranked.select("node", F.explode(F.slice("all", 1, F.ceil(F.col("total") * (1 - SIMILARITY)).cast("int") + 1)).alias("s"))
-    rare = rarest.where("s.n > 1").select("node", F.col("s.shingle").alias("shingle")).join(apart, "node")
+    rare = rarest.where(F.col("s.n").between(2, SMALL_BUCKET)).select("node", F.col("s.shingle").alias("shingle")).join(apart, "node")
     other = rare.select("shingle", F.col("node").alias("member"), F.col("component").alias("other"))
     met = rare.join(other, "shingle").where("node < member AND component <> other")
     return met.select(F.col("node").alias("center"), "member").distinct()
