@@ -106,11 +106,12 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """
     kind = texts.schema["key"].dataType.simpleString()
     found = texts.mapInArrow(_path_rows, f"key {kind}, digest long, first int, last int, anchor long, path long")
+    # most anchors stand in one text alone, and all that follows leaves them out
+    shared = found.groupBy("anchor").agg((F.max("key") > F.min("key")).alias("shared"), (F.max("path") > F.min("path")).alias("branches"))
+    candidates = stored(found.join(shared.where("shared").drop("shared"), "anchor"))
     # paths with one anchor differ or are the same words, so both numbers together identify the words
-    earliest = stored(found.groupBy("anchor", "path").agg(F.min("key").alias("source"), (F.max("key") > F.min("key")).alias("copied")))
-    branching = earliest.groupBy("anchor").agg((F.count("*") > 1).alias("branches"))
-    telling = earliest.join(branching, "anchor").where("copied OR branches")
-    judged = stored(found.join(telling, ["anchor", "path"]).where("key > source OR branches").select(
+    earliest = candidates.groupBy("anchor", "path").agg(F.min("key").alias("source"))
+    judged = stored(candidates.join(earliest, ["anchor", "path"]).where("key > source OR branches").select(
         "key", "digest", "first", "last", (F.col("key") > F.col("source")).alias("whole")))
 
     opened = texts.join(_spans(judged.where("NOT whole")), ["key", "digest"])
