@@ -8,9 +8,9 @@
 2. *Band.* Nodes that agree in a whole band of parts meet in a bucket.
 3. *Verify.* In every bucket the most central node, the one that meets most others, is compared with
    the rest by exact multiset overlap, which settles large groups of copies in as many comparisons as
-   they have members. What a bucket still holds apart is then compared pairwise in small buckets. In
-   large ones only nodes that share one of their rarest shingles are, since similar multisets must; if
-   many nodes hold even that shingle, both texts are close to the central one, which has linked them.
+   they have members. What a bucket still holds apart is then compared pairwise in small buckets, and
+   with a second central node, taken from those the first did not link, in large ones. Similar texts
+   meet in eight buckets on average, so a link that one bucket leaves out is found in another.
 4. *Join.* Connected components of the verified links are the groups.
 """
 
@@ -31,8 +31,8 @@ from .words import Words, mixed, run_hashes, slices, split_words
 SHINGLE, SIMILARITY = 5, 0.8
 #: Bands and parts of each: a pair of the least similarity misses all bands once in 17,000 times.
 BANDS, PARTS = 32, 6
-#: Nodes that share a bucket, or a rare shingle, up to this number are compared pair by pair.
-SMALL_BUCKET = 32
+#: Buckets up to this size are finished pair by pair.
+SMALL_BUCKET = 8
 #: Members that a task compares with one central node.
 GROUP = 500
 
@@ -144,30 +144,6 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_overlap, "a long, b long")
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (part for batch in batches for part in slices(batch, "text")):
-        hashes, text, times = weighted(*shingles(split_words(part.column("text"))))
-        columns = [part.column("node").take(pa.array(text)), pa.array(hashes.view(np.int64)), pa.array(times)]
-        yield pa.record_batch(columns, ["node", "shingle", "times"])
-
-
-def _sharing_rare(apart: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs of ``apart`` (``node``, ``component``) from two components that share a rare shingle.
-
-    Of two multisets with similarity t or more, each has at most ``(1 - t)`` of its shingles outside the
-    other. The rarest shingle they share is therefore among the ``(1 - t) * n + 1`` rarest of both.
-    """
-    texts = apart.join(nodes, "node").join(docs, "key").select("node", "text")
-    rows = stored(texts.mapInArrow(_shingle_rows, "node long, shingle long, times long"))
-    known = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle", "left")
-    ranked = known.groupBy("node").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle"))).alias("all"), F.sum("times").alias("total"))
-    rarest = ranked.select("node", F.explode(F.slice("all", 1, F.ceil(F.col("total") * (1 - SIMILARITY)).cast("int") + 1)).alias("s"))
-    rare = rarest.where(F.col("s.n").between(2, SMALL_BUCKET)).select("node", F.col("s.shingle").alias("shingle")).join(apart, "node")
-    other = rare.select("shingle", F.col("node").alias("member"), F.col("component").alias("other"))
-    met = rare.join(other, "shingle").where("node < member AND component <> other")
-    return met.select(F.col("node").alias("center"), "member").distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group`` for every row of ``docs``: the smallest key among the row's near duplicates,
     its own if it has none.
@@ -194,15 +170,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     # buckets that still hold several components
     joined = met.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_rows = stored(joined.join(split.select("band", "value"), ["band", "value"]).select("band", "value", "size", "node", "component"))
-    small = open_rows.where(F.col("size") <= SMALL_BUCKET)
-    other = small.select("band", "value", F.col("node").alias("member"), F.col("component").alias("other"))
-    pairs = small.join(other, ["band", "value"]).where("node < member AND component <> other")
-    pairs = pairs.select(F.col("node").alias("center"), "member").distinct()
-    large = open_rows.where(F.col("size") > SMALL_BUCKET).select("node", "component").distinct()
-    rest = stored(pairs.unionByName(_sharing_rare(large, nodes, source)).distinct())
-    tested = stars.select(F.least("center", "member").alias("center"), F.greatest("center", "member").alias("member"))
-    links = stored(links.unionByName(_verified(rest.join(tested, ["center", "member"], "left_anti"), nodes, source)))
+    open_rows = stored(joined.join(split.select("band", "value"), ["band", "value"]).select("band", "value", "size", "reach", "node", "component"))
+    small, large = open_rows.where(F.col("size") <= SMALL_BUCKET), open_rows.where(F.col("size") > SMALL_BUCKET)
+    other = small.select("band", "value", F.col("node").alias("center"), F.col("component").alias("other"))
+    pairs = small.join(other, ["band", "value"]).where("center < node AND component <> other")
+    central = F.max_by(F.struct("node", "component"), F.struct("reach", "node"))
+    first = large.groupBy("band", "value").agg(central["component"].alias("linked"))
+    apart = large.join(first, ["band", "value"]).where("component <> linked")
+    second = apart.groupBy("band", "value").agg(central.alias("c")).select("band", "value", F.col("c.node").alias("center"), F.col("c.component").alias("other"))
+    stars_again = large.join(second, ["band", "value"]).where("component <> other")
+    rest = pairs.select("center", F.col("node").alias("member")).unionByName(stars_again.select("center", F.col("node").alias("member"))).distinct()
+    tested = stars.unionByName(stars.select(F.col("member").alias("center"), F.col("center").alias("member")))
+    untested = stored(rest.join(tested, ["center", "member"], "left_anti"))
+    links = stored(links.unionByName(_verified(untested, nodes, source)))
 
     linked = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = linked.groupBy("component").agg(F.min("key").alias("group"))
