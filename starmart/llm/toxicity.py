@@ -52,7 +52,8 @@ def _training_rows(docs: DataFrame, labels: DataFrame, key: str, label: str, per
     lowest = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("__key"), "__key").limit(per_class)
     chosen = lowest(0).unionByName(lowest(1))
     # bounded by twice per_class rows of two numbers
-    return docs.join(F.broadcast(chosen), docs[key] == F.col("__key")).select(docs["text"], "toxic")
+    texts = docs.select(F.col(key).alias("__of"), "text")
+    return texts.join(F.broadcast(chosen), F.col("__of") == F.col("__key")).select("text", "toxic")
 
 
 def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
