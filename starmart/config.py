@@ -20,16 +20,6 @@ DASHBOARD_COUNTRIES = ("Germany", "Canada")
 # Session option that overrides AS_OF for every job of a session.
 AS_OF_OPTION = "spark.starmart.asOf"
 
-# A lookup side is broadcast only when a row count proves it small: at most this many rows, and at
-# most BROADCAST_BYTE_LIMIT by the per-row width its schema implies. Larger sides go through a
-# shuffle join, which adaptive execution may still split for skew.
-BROADCAST_ROW_LIMIT = 2_000_000
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
-
-# Order-dependent steps (surrogate keys, next version) run as one window over inputs that a row count
-# proves to hold at most this many rows; larger inputs use a distributed, checkpointed global sort.
-SINGLE_TASK_ROW_LIMIT = 1_000_000
-
 # Longest string a bronze column may hold, counted in characters.
 MAX_STRING_CHARS = 50
 

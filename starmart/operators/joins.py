@@ -1,58 +1,16 @@
-"""Joins against lookup tables whose size is checked before they are broadcast."""
+"""Joins against lookup tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from .. import config
 
-# Assumed in-memory width of a value, in bytes, for sizing a broadcast; strings are taken as long
-# as the longest text the warehouse stores.
-_WIDTH = {T.StringType: 16 + 2 * config.MAX_STRING_CHARS, T.LongType: 8, T.IntegerType: 4, T.DateType: 4,
-          T.DoubleType: 8, T.BooleanType: 1, T.TimestampNTZType: 8, T.TimestampType: 8}
-
-
-def row_width(schema: T.StructType) -> int:
-    """Assumed bytes per row of ``schema`` (hash-table overhead included)."""
-    return 16 + sum(_WIDTH.get(type(f.dataType), 32) for f in schema.fields)
-
-
-def broadcast_row_limit(df: DataFrame) -> int:
-    return max(1, min(config.BROADCAST_ROW_LIMIT, config.BROADCAST_BYTE_LIMIT // row_width(df.schema)))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (by default the row bound its width allows),
-    counted with a limit so that the scan stops early."""
-    limit = broadcast_row_limit(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    max_rows: int | None = None,
-) -> DataFrame:
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left outer join of ``left`` to a lookup table on ``left_key = right_key`` (two distinct column
     names); unmatched rows keep NULLs and a key matching several lookup rows fans out.
 
-    The lookup is broadcast only when a row count proves it small. Otherwise both sides are
-    shuffled, and the outer join is written as an inner join plus an anti join padded with NULLs:
-    adaptive execution can split a skewed partition on either side of an inner join (for an outer
-    join only on the outer side), so a hot key on the lookup side spreads over tasks too. Both joins
-    read the same shuffles. Rows with a NULL key can never match; they bypass the joins instead of
-    all hashing to one partition.
+    No hint is given: adaptive execution broadcasts the lookup when its measured size allows, and
+    otherwise splits a hot key's rows on the left side over several tasks. ``left`` is read once.
     """
-    on = F.col(left_key) == F.col(right_key)
-    if fits_broadcast(right, max_rows):
-        return left.join(F.broadcast(right), on, "left")
-    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    keyed = left.where(F.col(left_key).isNotNull())
-    matched = keyed.join(right, on, "inner")
-    unmatched = keyed.join(right, on, "left_anti").select(*[F.col(c) for c in left.columns], *padding)
-    unkeyed = left.where(F.col(left_key).isNull()).select(*[F.col(c) for c in left.columns], *padding)
-    return matched.unionByName(unmatched).unionByName(unkeyed)
+    return left.join(right, F.col(left_key) == F.col(right_key), "left")

@@ -14,19 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from .. import config
 from ..session import checkpoint_dir
 
 MID, PART = "__mid", "__part"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def fits_one_task(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when a row count (stopped early by a limit) proves ``df`` holds at most ``max_rows`` rows."""
-    limit = config.SINGLE_TASK_ROW_LIMIT if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
 def globally_sorted(df: DataFrame, sort_exprs: Sequence[Column]) -> DataFrame:
     """``df`` sorted by ``sort_exprs`` with ``__mid`` (increasing along the order) and ``__part`` (the
     sort partition), checkpointed to the session's checkpoint folder."""
@@ -40,18 +33,13 @@ def globally_sorted(df: DataFrame, sort_exprs: Sequence[Column]) -> DataFrame:
     )
 
 
-def next_within_key(
-    df: DataFrame, key: str, order: Sequence[Column], value: str, out: str, single_task_rows: int | None = None
-) -> DataFrame:
+def next_within_key(df: DataFrame, key: str, order: Sequence[Column], value: str, out: str) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same ``key`` in ``order`` (NULL for the last row).
 
     Equal to ``lead(value) OVER (PARTITION BY key ORDER BY order)`` when ``order`` is a total order
-    within each key. Inputs proven small (``single_task_rows``, by default the configured limit) use
-    that window directly; larger ones run over a global sort, so a key with many rows is spread over
-    several sort partitions instead of being processed by one task.
+    within each key. It runs over a global sort, so a key with many rows is spread over several sort
+    partitions instead of being processed by one task.
     """
-    if fits_one_task(df, single_task_rows):
-        return df.withColumn(out, F.lead(value).over(W.partitionBy(key).orderBy(*order)))
     cols = df.columns
     ranked = globally_sorted(df, [F.col(key).asc_nulls_last(), *order])
     segment = W.partitionBy(key, PART).orderBy(MID)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.joins import fits_broadcast
 from ..schemas import FACT_SALES, columns
 from .analysis import approx_distinct
 from .explore import revenue_by_category
@@ -44,8 +43,6 @@ def slice_sales(
         keys = customers.where(F.col("country").isin(list(countries))).select(
             F.col("customer_key").alias("__slice_key")
         )
-        if fits_broadcast(keys):
-            keys = F.broadcast(keys)
         rows = rows.join(keys, F.col("customer_key") == F.col("__slice_key"), "left_semi")
     return rows.select(*columns(FACT_SALES))
 

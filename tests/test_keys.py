@@ -16,10 +16,8 @@ def _check_dense(df, key="k"):
 def test_keys_follow_natural_order_and_are_dense(spark):
     data = [(i % 37, f"v{i % 5}") for i in range(500)] + [(None, "x"), (None, "x")]
     df = spark.createDataFrame(data, "id long, v string").repartition(7)
-    keyed = assign_dense_key(df, "k", ["id"], single_task_rows=0)
+    keyed = assign_dense_key(df, "k", ["id"])
     _check_dense(keyed)
-    small = assign_dense_key(df, "k", ["id"])
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, keyed.collect()))
     expected = df.withColumn(
         "k", F.row_number().over(W.orderBy(F.col("id").asc_nulls_last(), F.col("v").asc_nulls_last()))
     )
@@ -31,7 +29,7 @@ def test_keys_follow_natural_order_and_are_dense(spark):
 def test_large_copy_groups_are_split_and_stay_dense(spark):
     hot = [(7, "same")] * 300
     df = spark.createDataFrame(hot + [(1, "a"), (9, "z")], "id long, v string")
-    keyed = assign_dense_key(df, "k", ["id"], chunk_rows=16, single_task_rows=0)
+    keyed = assign_dense_key(df, "k", ["id"], chunk_rows=16)
     _check_dense(keyed)
     got = {}
     for r in keyed.collect():
@@ -44,7 +42,7 @@ def test_large_copy_groups_are_split_and_stay_dense(spark):
        st.integers(1, 5))
 def test_keys_do_not_depend_on_partitioning(spark, data, parts):
     df = spark.createDataFrame(data, "id long, v string").repartition(parts)
-    keyed = assign_dense_key(df, "k", ["id"], single_task_rows=0)
+    keyed = assign_dense_key(df, "k", ["id"])
     _check_dense(keyed)
     assert keyed.count() == len(data)
     order = sorted(keyed.collect(), key=lambda r: r.k)
@@ -52,13 +50,13 @@ def test_keys_do_not_depend_on_partitioning(spark, data, parts):
     assert ids == sorted(ids, key=lambda x: (x is None, x if x is not None else 0))
 
 
-def test_lookup_join_without_broadcast_keeps_null_keys_and_fans_out(spark):
+def test_lookup_join_keeps_null_keys_and_fans_out(spark):
     from starmart.operators.joins import lookup_join
 
     left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k long, v string")
     right = spark.createDataFrame([(1, "x"), (1, "y"), (3, "z")], "rk long, w string")
-    for limit in (0, 10):  # 0 forces the shuffle path, 10 the broadcast path
-        got = sorted(map(tuple, lookup_join(left, right, "k", "rk", max_rows=limit).select("k", "v", "w").collect()), key=repr)
+    for hint in ("merge", "broadcast"):
+        got = sorted(map(tuple, lookup_join(left, right.hint(hint), "k", "rk").select("k", "v", "w").collect()), key=repr)
         assert got == sorted([(1, "a", "x"), (1, "a", "y"), (None, "b", None), (2, "c", None), (None, "d", None)], key=repr)
 
 
@@ -68,6 +66,6 @@ def test_next_within_key_matches_lead_for_any_partitioning(spark):
     # one hot key holding most rows, a few small keys, NULL values and a NULL key
     data = [("hot", i, i if i % 7 else None) for i in range(400)] + [("a", 1, 10), ("a", 2, 20), ("b", 5, None), (None, 1, 1)]
     df = spark.createDataFrame(data, "k string, o int, v int").repartition(5)
-    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt", single_task_rows=0)
+    got = next_within_key(df, "k", [F.col("o").asc()], "v", "nxt")
     expected = df.withColumn("nxt", F.lead("v").over(W.partitionBy("k").orderBy("o")))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

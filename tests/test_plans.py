@@ -78,13 +78,24 @@ def test_breakdowns_aggregate_before_joining_dimensions(star):
     assert "ReadSchema: struct<product_key:bigint,sales_amount:int>" in text
 
 
-def test_large_dimensions_use_no_global_row_number(spark, small_dir, monkeypatch):
-    from starmart import config as cfg
+def test_dimensions_use_no_global_row_number(spark, small_dir):
     from starmart.jobs import SourceModel
 
-    monkeypatch.setattr(cfg, "SINGLE_TASK_ROW_LIMIT", 0)  # treat every input as too large for one task
     model = SourceModel(spark, small_dir, AS_OF)
     for df in (model.dim_customers, model.dim_products):
         assert "row_number" not in plan(df)
     # validity ends: the lead runs per (product key, sort partition), not per product key
     assert "__part" in plan(model.silver.products)
+
+
+def test_fact_reads_the_sales_lines_once_without_broadcasts(spark, small_dir):
+    from starmart.jobs import SourceModel
+
+    model = SourceModel(spark, small_dir, AS_OF)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(model.fact_sales)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len([line for line in text.splitlines() if line.startswith("Location") and "crm_sales_details" in line]) == 1

@@ -185,20 +185,19 @@ def test_sorted_results_come_in_reference_order(model_and_duck):
         ], name
 
 
-def test_star_without_broadcasts_matches_reference_sql(spark, data_root, monkeypatch):
-    """With the broadcast and single-task limits at zero every lookup takes the shuffle path (inner
-    plus anti join, NULL keys bypassing) and every ordered step the distributed sort; the star schema
-    and a report must not change."""
-    from starmart import config as cfg
-
-    monkeypatch.setattr(cfg, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(cfg, "SINGLE_TASK_ROW_LIMIT", 0)  # and every ordered step takes the distributed sort
+def test_star_without_broadcasts_matches_reference_sql(spark, data_root):
+    """With broadcasts off every lookup is a shuffle join; the star schema and a report must not change."""
     folder = os.path.join(data_root, "odd")
-    model = SourceModel(spark, folder, AS_OF)
-    duck = duck_with_extracts(folder)
-    for name in ("dim_customers", "dim_products", "fact_sales", "report_customers", "check_orphan_facts",
-                 "gender_reconciliation"):
-        build, sql = CASES[name]
-        _compare(build(model), duck, sql)
-    build, sql = SILVER_CASES["silver_products"]
-    _compare(build(model).drop("dwh_create_date"), duck, sql)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = SourceModel(spark, folder, AS_OF)
+        duck = duck_with_extracts(folder)
+        for name in ("dim_customers", "dim_products", "fact_sales", "report_customers", "check_orphan_facts",
+                     "gender_reconciliation"):
+            build, sql = CASES[name]
+            _compare(build(model), duck, sql)
+        build, sql = SILVER_CASES["silver_products"]
+        _compare(build(model).drop("dwh_create_date"), duck, sql)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
