@@ -17,6 +17,14 @@ def _pointed(links: DataFrame, both_ways: bool) -> DataFrame:
     return kept.join(least, "a").select(F.col("b").alias("a"), F.col("__least").alias("b")).where("a <> b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points to one other node that points nowhere itself."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("points")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("points")))
+    roles = ends.groupBy("node").agg(F.sum("points").alias("points"), F.min("points").alias("least"))
+    return roles.where("points > 1 OR (points = 1 AND least = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``links`` (``a``, ``b``).
 
@@ -26,10 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     links of a node to itself are left out.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    mark = lambda df: df.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-    before, now = None, mark(links)
-    while now != before:
+    while not _settled(links):
         links = stored(_pointed(_pointed(links, True), False))
-        before, now = now, mark(links)
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

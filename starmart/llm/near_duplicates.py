@@ -168,7 +168,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = stored(_verified(stars, nodes, source))
 
     # buckets that still hold several components
-    joined = met.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = components(links)
+    joined = met.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     open_rows = stored(joined.join(split.select("band", "value"), ["band", "value"]).select("band", "value", "size", "reach", "node", "component"))
     small, large = open_rows.where(F.col("size") <= SMALL_BUCKET), open_rows.where(F.col("size") > SMALL_BUCKET)
@@ -182,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     rest = pairs.select("center", F.col("node").alias("member")).unionByName(stars_again.select("center", F.col("node").alias("member"))).distinct()
     tested = stars.unionByName(stars.select(F.col("member").alias("center"), F.col("center").alias("member")))
     untested = stored(rest.join(tested, ["center", "member"], "left_anti"))
-    links = stored(links.unionByName(_verified(untested, nodes, source)))
+    links = grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_verified(untested, nodes, source))
 
     linked = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = linked.groupBy("component").agg(F.min("key").alias("group"))
