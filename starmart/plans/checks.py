@@ -154,17 +154,6 @@ CHECK_INT_DATES_SQL = """
 SELECT nullif(sls_ship_dt, 0) AS sls_ship_dt FROM crm_sales_details
 WHERE sls_ship_dt <= 0 OR length(CAST(sls_ship_dt AS VARCHAR)) != 8 OR sls_ship_dt > 20501231 OR sls_ship_dt < 19001231
 """
-CHECK_SALES_ARITHMETIC_SQL = """
-SELECT DISTINCT sls_sales AS old_sales, sls_quantity, sls_price AS old_price,
-       CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
-                 THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
-       CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
-                 THEN CASE WHEN sls_quantity != 0 THEN trunc(sls_sales / sls_quantity) END ELSE sls_price END AS INTEGER) AS sls_price
-FROM silver_sales
-WHERE sls_sales != sls_quantity * sls_price OR sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL
-   OR sls_sales <= 0 OR sls_quantity <= 0 OR sls_price <= 0
-ORDER BY 4 ASC NULLS LAST, 2 ASC NULLS LAST, 5 ASC NULLS LAST
-"""
 CHECK_BIRTHDATE_RANGE_SQL = "SELECT bdate FROM silver_demographics WHERE bdate < DATE '1926-01-01' OR bdate > DATE '{as_of}'"
 PREVIEW_GENDER_MAPPING_SQL = """
 SELECT DISTINCT gen, CASE WHEN upper(trim(gen, ' ')) IN ('F', 'FEMALE') THEN 'Female'

@@ -117,11 +117,6 @@ SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
 FROM sliced f LEFT JOIN dim_products p ON p.product_key = f.product_key
 GROUP BY p.product_name ORDER BY total_revenue DESC NULLS FIRST, p.product_name ASC NULLS LAST LIMIT 10
 """
-APPROX_DASHBOARD_KPIS_SQL = """
-SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales, count(DISTINCT customer_key) AS total_customers,
-       count(DISTINCT order_number) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_quantity
-FROM fact_sales
-"""
 
 
 def with_slice_sql(query: str, date_from: dt.date | None, date_to: dt.date | None, countries: Sequence[str] | None) -> str:
