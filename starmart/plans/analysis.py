@@ -66,6 +66,15 @@ def _scaled_whole(value: Column, scale: int = MEAN_SCALE) -> Column:
     return (value * F.lit(10**scale)).cast("decimal(38,0)")
 
 
+def with_ties(units: Column, parts: Column) -> Column:
+    """A sum of ``parts`` rounded means, moved away from zero by one of its smallest units per part.
+
+    Means such as 1/3 are cut at the last place, so a sum that is a tie (0.125) can come out just below
+    it; moved, it rounds as the exact sum does."""
+    parts = parts.cast("decimal(38,0)")
+    return units + F.when(units < 0, -parts).otherwise(parts)
+
+
 def cumulative_sales(fact: DataFrame) -> DataFrame:
     """Monthly sales with a running total and a running mean of the monthly mean prices.
 
@@ -77,8 +86,9 @@ def cumulative_sales(fact: DataFrame) -> DataFrame:
         exact_mean(F.sum("price"), F.count("price")).alias("__mean_price"),
     )
     so_far = W.orderBy("order_month").rowsBetween(W.unboundedPreceding, W.currentRow)
-    running_sum = F.sum(_scaled_whole(F.col("__mean_price"))).over(so_far)
-    running_count = F.count("__mean_price").over(so_far).cast("decimal(38,0)") * F.lit(10**MEAN_SCALE).cast("decimal(38,0)")
+    priced_months = F.count("__mean_price").over(so_far)
+    running_sum = with_ties(F.sum(_scaled_whole(F.col("__mean_price"))).over(so_far), priced_months)
+    running_count = priced_months.cast("decimal(38,0)") * F.lit(10**MEAN_SCALE).cast("decimal(38,0)")
     return months.select(
         F.col("order_month").cast("date"),
         "total_sales",
@@ -367,7 +377,7 @@ WITH months AS (
 )
 SELECT order_month, total_sales, running_total_sales,
        CAST(CASE WHEN month_count > 0 THEN
-           CAST(sign(unit_sum) * ((200 * abs(CAST(unit_sum AS HUGEINT)) + month_count * CAST(1000000000000000000 AS HUGEINT))
+           CAST(sign(unit_sum) * ((200 * (abs(CAST(unit_sum AS HUGEINT)) + month_count) + month_count * CAST(1000000000000000000 AS HUGEINT))
                 // (2 * month_count * CAST(1000000000000000000 AS HUGEINT))) AS DECIMAL(38,0)) * 0.01 END AS DECIMAL(38,2))
            AS running_avg_price
 FROM running ORDER BY order_month
@@ -554,9 +564,3 @@ SELECT order_month, categories, top_category,
 FROM per_month ORDER BY order_month
 """
 )
-
-APPROX_MONTHLY_ACTIVE_CUSTOMERS_SQL = """
-SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
-       count(DISTINCT customer_key) AS active_customers
-FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
-"""

@@ -17,7 +17,7 @@ from ..functions.dates import completed_months, completed_years
 from ..functions.numbers import round_ratio, truncated_div
 from ..functions.text import concat_nullsafe
 from ..operators.joins import lookup_join
-from .analysis import MEAN_SCALE, dated, exact_mean, value_segment
+from .analysis import MEAN_SCALE, dated, exact_mean, value_segment, with_ties
 
 
 def age_group(age: Column) -> Column:
@@ -110,6 +110,7 @@ def mean_unit_price(fact: DataFrame, key: str = "product_key") -> DataFrame:
     ratio = exact_mean(F.col("__sales"), F.col("quantity"))
     return by_quantity.groupBy(key).agg(
         F.sum((ratio * F.lit(10**MEAN_SCALE)).cast("decimal(38,0)")).alias("__ratio_units"),
+        F.count(F.lit(1)).alias("__ratio_parts"),
         F.sum("__lines").alias("__ratio_lines"),
     )
 
@@ -134,7 +135,7 @@ def report_products(fact: DataFrame, products: DataFrame, as_of: dt.date) -> Dat
     joined = lookup_join(with_prices, lookup, "product_key", "__dim_product_key")
     lifespan = completed_months("first_sale_date", "last_sale_date")
     avg_selling_price = round_ratio(
-        F.col("__ratio_units"),
+        with_ties(F.col("__ratio_units"), F.col("__ratio_parts")),
         F.col("__ratio_lines").cast("decimal(38,0)") * F.lit(10**MEAN_SCALE).cast("decimal(38,0)"),
         1,
     )
@@ -216,10 +217,10 @@ stats AS (
     SELECT product_key,
            sum(sign(qs) * sign(quantity) * ((2 * abs(qs) * CAST(1000000000000000000 AS HUGEINT) + abs(quantity)) // (2 * abs(quantity))))
                AS units,
-           sum(lines) AS n
+           count(*) AS parts, sum(lines) AS n
     FROM by_quantity GROUP BY product_key
 ), base AS (
-    SELECT s.*, p.product_name, p.category, p.subcategory, p.cost, pr.units, pr.n,
+    SELECT s.*, p.product_name, p.category, p.subcategory, p.cost, pr.units, pr.parts, pr.n,
            CAST("""
     + _MONTHS.format(a="s.first_sale_date", b="s.last_sale_date")
     + """ AS INTEGER) AS lifespan,
@@ -235,7 +236,7 @@ SELECT product_key, product_name, category, subcategory, cost, last_sale_date, r
            AS product_segment,
        lifespan, total_orders, total_sales, total_quantity, total_customers,
        CAST(CASE WHEN n > 0 THEN
-            CAST(sign(units) * ((20 * abs(CAST(units AS HUGEINT)) + n * CAST(1000000000000000000 AS HUGEINT))
+            CAST(sign(units) * ((20 * (abs(CAST(units AS HUGEINT)) + parts) + n * CAST(1000000000000000000 AS HUGEINT))
                  // (2 * n * CAST(1000000000000000000 AS HUGEINT))) AS DECIMAL(38,0)) * 0.1 END AS DECIMAL(38,1))
            AS avg_selling_price,
        CAST(CASE WHEN total_orders = 0 THEN 0 ELSE trunc(total_sales / total_orders) END AS BIGINT) AS avg_order_revenue,

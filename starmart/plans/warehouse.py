@@ -5,7 +5,7 @@ Layout::
     <root>/runs/<run_id>/<layer>/<table>-<attempt>/   Parquet files of one table written by one run
     <root>/runs/<run_id>/_done/step=<layer.table>/     marker written after a table is complete
     <root>/_pending/run_id=<run_id>/                   runs started, with their source and as-of date
-    <root>/_commits/run_id=<run_id>/                   one record per publish: the full table map
+    <root>/_commits/run_id=<commit_id>/                one record per publish: the full table map
 
 Every write goes to a new folder, so a failed or stopped job never touches what readers see.
 Publishing is one small commit record naming, for every layer, the folder of each table; readers
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from .. import config
 from ..schemas import BRONZE, GOLD, SILVER, SOURCE_TABLES, columns
-from ..sources.extracts import read_extract
+from ..sources.extracts import extract_path, read_extract
 from ..session import ensure_checkpoint_dir
 from . import gold as gd
 from . import reports
@@ -97,7 +97,7 @@ class Warehouse:
 
     _PENDING = T.StructType(
         [T.StructField("source_dir", T.StringType()), T.StructField("as_of", T.DateType()),
-         T.StructField("load_time", T.TimestampNTZType())]
+         T.StructField("load_time", T.TimestampNTZType()), T.StructField("extracts", T.LongType())]
     )
 
     def __init__(self, spark: SparkSession, root: str, database_prefix: str = ""):
@@ -355,21 +355,30 @@ class Warehouse:
 
     # ---- end to end -------------------------------------------------------------------------
 
-    def _resume_or_start(self, source_dir: str, as_of: dt.date) -> tuple[str, dt.datetime, bool]:
-        """The unfinished refresh of the same source and date, if any; else a new run. The flag tells
-        whether the run is resumed."""
-        pending = self._read_or_none(f"{self.root}/_pending")
+    def _extracts_mark(self, source_dir: str, fmt: str) -> int:
+        """A number that changes with the names, sizes and modification times of the extracts' files."""
+        paths = [extract_path(source_dir, name, fmt) for name in SOURCE_TABLES]
+        files = self.spark.read.format("binaryFile").load(paths)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+    def _resume_or_start(self, source_dir: str, as_of: dt.date, fmt: str) -> tuple[str, dt.datetime, bool]:
+        """The unfinished refresh of the same, unchanged extracts and date, if any; else a new run. The
+        flag tells whether the run is resumed."""
+        extracts = self._extracts_mark(source_dir, fmt)
+        pending = self._read_or_none(f"{self.root}/_pending", self._PENDING)
         committed = self._read_or_none(f"{self.root}/_commits")
         if pending is not None and "run_id" in pending.columns:
-            candidates = pending.where((F.col("source_dir") == source_dir) & (F.col("as_of") == F.lit(as_of)))
+            candidates = pending.where((F.col("source_dir") == source_dir) & (F.col("as_of") == F.lit(as_of)) & (F.col("extracts") == extracts))
             if committed is not None and "run_id" in committed.columns:
-                candidates = candidates.join(committed.select("run_id").distinct(), "run_id", "left_anti")
+                run = F.substring_index(F.substring_index("path", "/runs/", -1), "/", 1)
+                finished = committed.where("layer = 'gold'").select(run.alias("run_id")).distinct()
+                candidates = candidates.join(finished, "run_id", "left_anti")
             last = candidates.orderBy(F.col("run_id").desc()).first()
             if last is not None:
                 return last["run_id"], last["load_time"], True
         run_id = new_run_id()
         load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        self.spark.createDataFrame([(source_dir, as_of, load_time)], self._PENDING).coalesce(1).write.mode(
+        self.spark.createDataFrame([(source_dir, as_of, load_time, extracts)], self._PENDING).coalesce(1).write.mode(
             "errorifexists"
         ).parquet(f"{self.root}/_pending/run_id={run_id}")
         return run_id, load_time, False
@@ -378,12 +387,12 @@ class Warehouse:
         """Bronze, silver and gold from the extracts in ``source_dir``, published in one commit.
 
         Until the commit, readers see the previous complete refresh in every layer. Started again
-        after a stop, the refresh resumes the unfinished run of the same source and date: tables
+        after a stop, the refresh resumes the unfinished run of the same date if no extract changed: tables
         completed before the stop are reused and the others are written afresh, so no row is lost or
         doubled.
         """
         as_of = config.resolve_as_of(self.spark, as_of)
-        run_id, load_time, resumed = self._resume_or_start(source_dir, as_of)
+        run_id, load_time, resumed = self._resume_or_start(source_dir, as_of, fmt)
         done = self._done_steps(run_id) if resumed else {}
         bronze_entries = self._bronze_entries(run_id, source_dir, fmt, done)
         bronze = {e.table_name: (lambda e=e: self._read_entry(e)) for e in bronze_entries}
@@ -399,7 +408,7 @@ class Warehouse:
         )
         gold_entries = self._gold_entries(run_id, silver, as_of, done)
         entries = bronze_entries + silver_entries + gold_entries
-        self.publish(run_id, entries)
+        self.publish(new_run_id(), entries)  # later than any load committed since the run began
         return self.spark.createDataFrame(
             [(e.layer, e.table_name, e.row_count) for e in entries], "layer string, table_name string, row_count bigint"
         )
@@ -435,46 +444,3 @@ REPORT_COLUMNS = {
         "avg_selling_price", "avg_order_revenue", "avg_monthly_revenue",
     ),
 }
-
-
-def _counts_sql(layer: str | None, objects: Sequence[tuple[str, str]], table_type: dict[str, str] | None = None) -> str:
-    parts = []
-    for name, source in objects:
-        select = [f"'{layer}' AS layer"] if layer and not table_type else []
-        if table_type:
-            select = [f"'{layer}' AS table_schema", f"'{name}' AS table_name", f"'{table_type[name]}' AS table_type"]
-        else:
-            select.append(f"'{name}' AS table_name")
-        parts.append(f"SELECT {', '.join(select)}, count(*) AS row_count FROM ({source}) t")
-    return "\nUNION ALL\n".join(parts)
-
-
-_BRONZE_SOURCES = [(n, f"SELECT * FROM {n}") for n in SOURCE_TABLES]
-_SILVER_SOURCES = [
-    ("crm_cust_info", "SELECT * FROM silver_customers"),
-    ("crm_prd_info", "SELECT * FROM silver_products"),
-    ("crm_sales_details", "SELECT * FROM silver_sales"),
-    ("erp_cust_az12", "SELECT * FROM silver_demographics"),
-    ("erp_loc_a101", "SELECT * FROM silver_locations"),
-    ("erp_px_cat_g1v2", "SELECT * FROM silver_categories"),
-]
-_GOLD_SOURCES = [
-    ("dim_customers", "SELECT * FROM dim_customers"),
-    ("dim_products", "SELECT * FROM dim_products"),
-    ("fact_sales", "SELECT * FROM fact_sales"),
-    ("report_customers", reports.REPORT_CUSTOMERS_SQL),
-    ("report_products", reports.REPORT_PRODUCTS_SQL),
-]
-_KINDS = {n: "BASE TABLE" for n in (*SOURCE_TABLES, "dim_customers", "dim_products", "fact_sales")}
-_KINDS.update({n: "MATERIALIZED VIEW" for n in REPORTS})
-
-# Reference SQL of the load audits over the star-schema expressions.
-LOAD_BRONZE_SQL = _counts_sql(None, _BRONZE_SOURCES)
-BUILD_GOLD_SQL = _counts_sql(None, _GOLD_SOURCES)
-REFRESH_WAREHOUSE_SQL = "\nUNION ALL\n".join(
-    _counts_sql(layer, sources) for layer, sources in (("bronze", _BRONZE_SOURCES), ("silver", _SILVER_SOURCES), ("gold", _GOLD_SOURCES))
-)
-PROFILE_TABLES_SQL = "\nUNION ALL\n".join(
-    _counts_sql(layer, sources, _KINDS)
-    for layer, sources in (("bronze", _BRONZE_SOURCES), ("silver", _SILVER_SOURCES), ("gold", _GOLD_SOURCES))
-)

@@ -120,3 +120,14 @@ def test_concentration_index_and_leader(spark):
         (D(2020, 1, 1), 2, "Bikes", Decimal("75.00"), Decimal("0.6250")),
         (D(2020, 2, 1), 2, "Bikes", Decimal("50.00"), Decimal("0.5000")),
     ]
+
+
+def test_means_of_thirds_that_add_up_to_a_tie_round_up(spark):
+    # prices of the first three months average 1/3 each, those of the next five 0: the mean is 0.125
+    lines = [(f"M{m}-{i}", 1, 1, dt.date(2021, m, 1), 1, 1, 1 if m <= 3 and i == 0 else 0) for m in range(1, 9) for i in range(3)]
+    assert analysis.cumulative_sales(fact(spark, lines)).collect()[-1].running_avg_price == Decimal("0.13")
+    # 1/3 + 2/6 + 3/9 + 0/5 over four lines is 0.25
+    sold = [("A", 1, 1, dt.date(2021, 1, 1), s, q, 1) for s, q in ((1, 3), (2, 6), (3, 9), (0, 5))]
+    back = [("B", 2, 1, dt.date(2021, 1, 1), -s, q, 1) for s, q in ((1, 3), (2, 6), (3, 9), (0, 5))]
+    report = reports.report_products(fact(spark, sold + back), products(spark, [(1, "Bike", "Bikes", 1), (2, "Sock", "Clothing", 1)]), AS_OF)
+    assert dict(rows(report, "product_key", "avg_selling_price")) == {1: Decimal("0.3"), 2: Decimal("-0.3")}
