@@ -134,6 +134,32 @@ def test_refresh_resumes_after_a_stop(spark, small_dir, root, monkeypatch):
     assert len(fresh) == 17
 
 
+@pytest.mark.parametrize("replaced", [False, True])
+def test_restarted_refresh_is_visible_and_never_reuses_replaced_extracts(spark, small_dir, root, scratch, monkeypatch, replaced):
+    source = tempfile.mkdtemp(prefix="src-", dir=scratch)
+    _copy_source(small_dir, source)
+    wh = Warehouse(spark, root)
+    original = Warehouse._write
+
+    def stopping_write(self, run_id, layer, name, df, *args, **kwargs):
+        if layer == "silver":
+            raise _Stop()
+        return original(self, run_id, layer, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "_write", stopping_write)
+    with pytest.raises(_Stop):
+        wh.refresh(source, AS_OF)
+    monkeypatch.setattr(Warehouse, "_write", original)
+    wh.load_bronze(source)  # a commit later than the start of the stopped run
+    if replaced:
+        _copy_source(small_dir, source, {"crm_sales_details": lambda t: t.slice(0, 100)})
+    wh.refresh(source, AS_OF)
+    lines = pq.ParquetFile(f"{source}/crm_sales_details.parquet").metadata.num_rows
+    assert wh.table("bronze", "crm_sales_details").count() == wh.table("silver", "crm_sales_details").count() == lines
+    assert wh.star().fact_sales.count() >= lines
+    assert wh.profile_tables().count() == 17
+
+
 def test_profile_lists_every_layer(spark, small_dir, root):
     wh = Warehouse(spark, root)
     wh.refresh(small_dir, AS_OF)
