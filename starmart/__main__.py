@@ -7,14 +7,16 @@
     python -m starmart show JOB (--source DIR | --warehouse DIR) [--as-of ...] [--rows N]
 
 Without --warehouse the warehouse lives under the session's ``spark.sql.warehouse.dir``. The Spark
-master and other settings come from ``spark-submit`` or the environment, as usual.
+master and other settings come from ``spark-submit`` or the environment, as usual. Without --as-of the
+reporting date is the session's ``spark.starmart.asOf``, else the current day.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
-from . import jobs
+from . import config, jobs
 from .plans.warehouse import Warehouse
 from .session import build_session
 
@@ -34,24 +36,27 @@ def main(argv=None) -> None:
     if not args.source and not (args.command == "show" and args.warehouse):
         parser.error("--source is required (show also accepts --warehouse alone)")
     spark = build_session()
+    as_of = args.as_of or spark.conf.get(config.AS_OF_OPTION, None) or dt.date.today()
     if args.command == "show":
         if not args.job or not hasattr(jobs, args.job):
             parser.error("show needs the name of a job in starmart.jobs")
         fn = getattr(jobs, args.job)
-        kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in fn.__code__.co_varnames else {}
-        source = Warehouse(spark, args.warehouse) if args.source is None else args.source
+        kwargs = {"as_of": as_of} if "as_of" in fn.__code__.co_varnames else {}
+        source = args.source or Warehouse(spark, args.warehouse)
+        if args.source and args.format != "parquet":
+            source = jobs.SourceModel(spark, args.source, as_of, fmt=args.format)
         fn(spark, source, **kwargs).show(args.rows, truncate=False)
         return
-    wh = Warehouse(spark, args.warehouse or jobs.default_warehouse_root(spark, args.source))
+    wh = jobs.open_warehouse(spark, args.source, args.warehouse)
     if args.command == "refresh":
-        result = wh.refresh(args.source, args.as_of, args.format)
+        result = wh.refresh(args.source, as_of, args.format)
     elif args.command == "bronze":
         result = wh.load_bronze(args.source, args.format)
     elif args.command == "silver":
         tables = args.tables.split(",") if args.tables else None
-        result = wh.load_silver(tables, args.as_of)
+        result = wh.load_silver(tables, as_of)
     else:
-        result = wh.build_gold(args.as_of)
+        result = wh.build_gold(as_of)
     result.show(100, truncate=False)
 
 

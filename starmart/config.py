@@ -2,7 +2,8 @@
 
 The reporting date stands for "today" in age, recency and future-date rules. It is pinned rather
 than read from the clock so that a rerun over the same extracts reproduces the same reports; pass
-``as_of`` explicitly (or set the ``spark.starmart.asOf`` session option) to report on another day.
+``as_of`` explicitly (or set the ``spark.starmart.asOf`` session option) to report on another day. The
+command line reports as of the current day.
 """
 
 from __future__ import annotations
@@ -13,9 +14,7 @@ import datetime as dt
 AS_OF = dt.date(2025, 1, 31)
 
 # The sales dashboard's saved slicer: order dates (both ends included) and customer countries.
-DASHBOARD_DATE_FROM = dt.date(2022, 1, 1)
-DASHBOARD_DATE_TO = dt.date(2022, 12, 31)
-DASHBOARD_COUNTRIES = ("Germany", "Canada")
+SAVED_SLICER = {"date_from": dt.date(2022, 1, 1), "date_to": dt.date(2022, 12, 31), "countries": ("Germany", "Canada")}
 
 # Session option that overrides AS_OF for every job of a session.
 AS_OF_OPTION = "spark.starmart.asOf"

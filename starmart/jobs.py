@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, source_dir)`` plus optional parameters and returns a lazy DataFrame. The
 silver and gold layers are derived on the way, and only as far as the job needs them. Instead of a
-folder, the analysis and check jobs also accept a :class:`~starmart.plans.warehouse.Warehouse`;
-they then read its committed tables. Reporting parameters default to the deployment settings in
+folder, the analysis and check jobs also accept a :class:`~starmart.plans.warehouse.Warehouse`, whose
+committed tables they then read, or a :class:`SourceModel`, for CSV extracts. Reporting parameters default to the deployment settings in
 :mod:`starmart.config`.
 
 Jobs that maintain the stored warehouse (loads, refresh, profiles, streams) live in
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,11 @@ from .plans import analysis, checks, dashboard, explore, ranking, reports
 from .plans import gold as gd
 from .plans.warehouse import Warehouse
 from .session import ensure_checkpoint_dir
-from .schemas import FACT_SALES, columns
-from .sources.extracts import extract_path, read_extracts
+from .schemas import FACT_SALES, SOURCE_TABLES, columns
+from .sources.extracts import Extracts, extract_path, read_extracts
 from .streaming.monthly_trend import MonthlyTrendStream
 from .streaming.sales_ingest import read_ingested_sales, start_sales_ingest
 
-_UNSET = object()
-
 
 def default_warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """A warehouse root for ``source_dir`` under the session's shared warehouse folder
@@ -48,16 +47,17 @@ def default_warehouse_root(spark: SparkSession, source_dir: str) -> str:
 class SourceModel:
     """Silver and gold derived lazily from one source folder, for one reporting date."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of=None, load_time: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of=None, load_time: dt.datetime | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.fmt = fmt
         self.as_of = config.resolve_as_of(spark, as_of)
         self.load_time = load_time
         ensure_checkpoint_dir(spark, default_warehouse_root(spark, source_dir) + "/_checkpoints")
 
     @cached_property
     def extracts(self):
-        return read_extracts(self.spark, self.source_dir)
+        return read_extracts(self.spark, self.source_dir, self.fmt)
 
     @cached_property
     def silver(self) -> gd.Silver:
@@ -78,52 +78,46 @@ class SourceModel:
 
 
 class WarehouseModel:
-    """The same layers as SourceModel, read from a warehouse's committed tables instead of being
-    derived from extracts. The fact keeps its ``order_year`` partition column, so date slices prune."""
+    """The same layers as SourceModel, read from the tables of a warehouse's latest commit instead of
+    being derived from extracts. A commit made meanwhile changes nothing, so no two tables come from
+    different runs. The fact keeps its ``order_year`` partition column, so date slices prune."""
 
     def __init__(self, warehouse: Warehouse, as_of=None):
         self.spark = warehouse.spark
-        self.warehouse = warehouse
+        self.tables = warehouse.snapshot()
         self.as_of = config.resolve_as_of(warehouse.spark, as_of)
 
     @cached_property
-    def extracts(self):
-        from .sources.extracts import Extracts
-        from .schemas import SOURCE_TABLES
-
-        return Extracts(**{name: self.warehouse.table("bronze", name) for name in SOURCE_TABLES})
+    def extracts(self) -> Extracts:
+        return Extracts(**{name: self.tables.table("bronze", name) for name in SOURCE_TABLES})
 
     @cached_property
     def silver(self) -> gd.Silver:
-        return self.warehouse.silver()
+        return self.tables.silver()
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.warehouse.table("gold", "dim_customers")
+        return self.tables.table("gold", "dim_customers")
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.warehouse.table("gold", "dim_products")
+        return self.tables.table("gold", "dim_products")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.warehouse.table("gold", "fact_sales")
+        return self.tables.table("gold", "fact_sales")
 
 
 def _model(spark, source, as_of=None, load_time=None):
-    """A model of ``source``: a folder of extracts, or a Warehouse whose committed tables are read."""
+    """A model of ``source``: a folder of extracts, a Warehouse whose committed tables are read, or a
+    model already made, which keeps its own date and load time."""
+    if isinstance(source, SourceModel):
+        return source
     if isinstance(source, Warehouse):
         return WarehouseModel(source, as_of)
     return SourceModel(spark, source, as_of, load_time)
 
 
-def _slice_args(date_from, date_to, countries):
-    date_from = config.DASHBOARD_DATE_FROM if date_from is _UNSET else date_from
-    date_to = config.DASHBOARD_DATE_TO if date_to is _UNSET else date_to
-    countries = config.DASHBOARD_COUNTRIES if countries is _UNSET else countries
-    return date_from, date_to, countries
-
-
 # Silver
 def silver_customers(spark, source_dir, load_time=None):
     """One clean row per CRM customer id: latest row kept, names trimmed, codes decoded."""
@@ -426,36 +420,61 @@ def report_products(spark, source_dir, as_of=None):
 
 # Dashboard
 def _sliced(m: SourceModel, date_from, date_to, countries) -> DataFrame:
-    return dashboard.slice_sales(m.fact_sales, m.dim_customers, *_slice_args(date_from, date_to, countries))
+    return dashboard.slice_sales(m.fact_sales, m.dim_customers, date_from, date_to, countries)
 
 
-def slice_sales(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
-    """Fact rows of the dashboard slice (by default the dashboard's saved slicer; None removes a filter)."""
+def slice_sales(spark, source_dir, as_of=None, date_from=None, date_to=None, countries=None):
+    """Fact rows between two order dates of customers in some countries; each filter applies only when given."""
     return _sliced(_model(spark, source_dir, as_of), date_from, date_to, countries)
 
 
-def dashboard_kpis(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
+def dashboard_kpis(spark, source_dir, as_of=None, date_from=None, date_to=None, countries=None):
     """The four KPI cards of the dashboard slice."""
     return dashboard.dashboard_kpis(_sliced(_model(spark, source_dir, as_of), date_from, date_to, countries))
 
 
-def dashboard_sales_by_year(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
+def dashboard_sales_by_year(spark, source_dir, as_of=None, date_from=None, date_to=None, countries=None):
     """Yearly sales of the dashboard slice."""
     return dashboard.dashboard_sales_by_year(_sliced(_model(spark, source_dir, as_of), date_from, date_to, countries))
 
 
-def dashboard_sales_by_category(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
+def dashboard_sales_by_category(spark, source_dir, as_of=None, date_from=None, date_to=None, countries=None):
     """Sales per category of the dashboard slice."""
     m = _model(spark, source_dir, as_of)
     return dashboard.dashboard_sales_by_category(_sliced(m, date_from, date_to, countries), m.dim_products)
 
 
-def dashboard_top_products(spark, source_dir, as_of=None, date_from=_UNSET, date_to=_UNSET, countries=_UNSET):
+def dashboard_top_products(spark, source_dir, as_of=None, date_from=None, date_to=None, countries=None):
     """The ten best-selling product names of the dashboard slice."""
     m = _model(spark, source_dir, as_of)
     return dashboard.dashboard_top_products(_sliced(m, date_from, date_to, countries), m.dim_products)
 
 
+def saved_slice(spark, source_dir):
+    """Fact rows of the dashboard's saved slicer."""
+    return slice_sales(spark, source_dir, **config.SAVED_SLICER)
+
+
+def saved_kpis(spark, source_dir):
+    """The four KPI cards under the dashboard's saved slicer."""
+    return dashboard_kpis(spark, source_dir, **config.SAVED_SLICER)
+
+
+def saved_sales_by_year(spark, source_dir):
+    """Yearly sales under the dashboard's saved slicer."""
+    return dashboard_sales_by_year(spark, source_dir, **config.SAVED_SLICER)
+
+
+def saved_sales_by_category(spark, source_dir):
+    """Sales per category under the dashboard's saved slicer."""
+    return dashboard_sales_by_category(spark, source_dir, **config.SAVED_SLICER)
+
+
+def saved_top_products(spark, source_dir):
+    """The ten best-selling product names under the dashboard's saved slicer."""
+    return dashboard_top_products(spark, source_dir, **config.SAVED_SLICER)
+
+
 def approx_dashboard_kpis(spark, source_dir, as_of=None):
     """The KPI cards over all sales with approximate distinct counts."""
     return dashboard.approx_dashboard_kpis(_model(spark, source_dir, as_of).fact_sales)
@@ -576,25 +595,30 @@ def check_orphan_facts(spark, source_dir, as_of=None):
 
 
 # Stored warehouse
-def _warehouse(spark, source_dir, warehouse_dir=None) -> Warehouse:
-    return Warehouse(spark, warehouse_dir or default_warehouse_root(spark, source_dir))
+def open_warehouse(spark, source_dir, warehouse_dir=None) -> Warehouse:
+    """The warehouse in ``warehouse_dir``, else the one kept for ``source_dir``. The latter's SQL databases
+    carry the name of its root (``<root name>_gold``), so warehouses of several folders stay apart."""
+    if warehouse_dir:
+        return Warehouse(spark, warehouse_dir)
+    root = default_warehouse_root(spark, source_dir)
+    return Warehouse(spark, root, re.sub(r"[^A-Za-z0-9]", "_", os.path.basename(root)).lower() + "_")
 
 
 def load_bronze(spark, source_dir, warehouse_dir=None):
     """Load the six extracts into typed bronze tables, replacing the previous ones."""
-    return _warehouse(spark, source_dir, warehouse_dir).load_bronze(source_dir)
+    return open_warehouse(spark, source_dir, warehouse_dir).load_bronze(source_dir)
 
 
 def load_silver(spark, source_dir, tables=None, as_of=None, warehouse_dir=None):
     """Reload bronze from the extracts, then clean it into silver (all tables, or ``tables``)."""
-    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
     wh.load_bronze(source_dir)
     return wh.load_silver(tables, as_of)
 
 
 def build_gold(spark, source_dir, as_of=None, warehouse_dir=None):
     """Reload bronze and silver from the extracts, then build and publish the star and reports."""
-    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
     wh.load_bronze(source_dir)
     wh.load_silver(None, as_of)
     return wh.build_gold(as_of)
@@ -602,19 +626,19 @@ def build_gold(spark, source_dir, as_of=None, warehouse_dir=None):
 
 def refresh_warehouse(spark, source_dir, as_of=None, warehouse_dir=None):
     """End-to-end refresh published in one commit; resumes an unfinished run of the same input."""
-    return _warehouse(spark, source_dir, warehouse_dir).refresh(source_dir, as_of)
+    return open_warehouse(spark, source_dir, warehouse_dir).refresh(source_dir, as_of)
 
 
 def profile_tables(spark, source_dir, as_of=None, warehouse_dir=None):
     """Every table and view of a freshly refreshed warehouse with its kind and row count."""
-    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
     wh.refresh(source_dir, as_of)
     return wh.profile_tables()
 
 
 def inspect_products(spark, source_dir, warehouse_dir=None):
     """The stored silver product table read back as written (reloading it from the extracts)."""
-    wh = _warehouse(spark, source_dir, warehouse_dir)
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
     wh.load_bronze(source_dir)
     wh.load_silver(["crm_prd_info"])
     return wh.table("silver", "crm_prd_info")
@@ -622,14 +646,17 @@ def inspect_products(spark, source_dir, warehouse_dir=None):
 
 # Streams
 def _sales_glob(source_dir: str) -> str:
-    return extract_path(source_dir, "crm_sales_details") + "*"
+    """A pattern that only the sales extract matches; streams take a folder or a pattern, not a file."""
+    return extract_path(source_dir, "crm_sales_details")[:-1] + "[t]"
 
 
 def stream_sales_ingest(spark, source_dir, warehouse_dir=None):
-    """Stream the sales extract into the silver sales table (exactly once) and read the table."""
-    root = (warehouse_dir or default_warehouse_root(spark, source_dir)) + "/streams/silver_sales"
+    """Stream the sales extract into the warehouse's silver sales table (exactly once) and read the table."""
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
+    root = f"{wh.root}/streams/silver_sales"
     query = start_sales_ingest(spark, _sales_glob(source_dir), f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
+    wh.adopt("silver", "crm_sales_details", f"{root}/table")
     return read_ingested_sales(spark, f"{root}/table")
 
 

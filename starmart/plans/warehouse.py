@@ -23,7 +23,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,6 +92,46 @@ def guard_string_lengths(df: DataFrame, max_chars: int = config.MAX_STRING_CHARS
     return df.select(*out)
 
 
+def read_entry(spark: SparkSession, e: Entry) -> DataFrame:
+    if e.layer == "bronze":
+        return spark.read.schema(BRONZE[e.table_name]).parquet(e.path)
+    if e.layer == "silver":
+        return spark.read.schema(SILVER[e.table_name]).parquet(e.path)
+    return spark.read.parquet(e.path)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of one commit."""
+
+    spark: SparkSession
+    entries: Sequence[Entry]
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        for e in self.entries:
+            if e.layer == layer and e.table_name == name:
+                return read_entry(self.spark, e)
+        raise LookupError(f"no committed {layer} table {name}")
+
+    def silver(self) -> gd.Silver:
+        return silver_tables(lambda name: self.table("silver", name))
+
+    def star(self) -> gd.Star:
+        return gd.Star(self.table("gold", "dim_customers"), self.table("gold", "dim_products"), self.table("gold", "fact_sales"))
+
+
+def silver_tables(read: Callable[[str], DataFrame]) -> gd.Silver:
+    """The silver layer, each table from ``read`` by its name."""
+    return gd.Silver(
+        customers=read("crm_cust_info"),
+        products=read("crm_prd_info"),
+        sales=read("crm_sales_details"),
+        demographics=read("erp_cust_az12"),
+        locations=read("erp_loc_a101"),
+        categories=read("erp_px_cat_g1v2"),
+    )
+
+
 class Warehouse:
     """Bronze, silver and gold tables of one warehouse root, with atomic publishing."""
 
@@ -185,33 +225,29 @@ class Warehouse:
         return list(REPORT_COLUMNS[table])
 
     # ---- reading ----------------------------------------------------------------------------
+    def snapshot(self) -> Snapshot:
+        """The tables of the latest commit, unchanged by later ones."""
+        return Snapshot(self.spark, self.current_entries())
+
     def table(self, layer: str, name: str) -> DataFrame:
         """A committed table, read under its declared schema (the fact keeps its ``order_year``)."""
-        for e in self.current_entries():
-            if e.layer == layer and e.table_name == name:
-                return self._read_entry(e)
-        raise LookupError(f"no committed {layer} table {name}")
-
-    def _read_entry(self, e: Entry) -> DataFrame:
-        if e.layer == "bronze":
-            return self.spark.read.schema(BRONZE[e.table_name]).parquet(e.path)
-        if e.layer == "silver":
-            return self.spark.read.schema(SILVER[e.table_name]).parquet(e.path)
-        return self.spark.read.parquet(e.path)
+        return self.snapshot().table(layer, name)
 
     def silver(self) -> gd.Silver:
-        t = {name: self.table("silver", name) for name in SOURCE_TABLES}
-        return gd.Silver(
-            customers=t["crm_cust_info"],
-            products=t["crm_prd_info"],
-            sales=t["crm_sales_details"],
-            demographics=t["erp_cust_az12"],
-            locations=t["erp_loc_a101"],
-            categories=t["erp_px_cat_g1v2"],
-        )
+        return self.snapshot().silver()
 
     def star(self) -> gd.Star:
-        return gd.Star(self.table("gold", "dim_customers"), self.table("gold", "dim_products"), self.table("gold", "fact_sales"))
+        return self.snapshot().star()
+
+    def adopt(self, layer: str, name: str, path: str) -> None:
+        """Publish the folder that a stream appends to as a table, unless it is published already. What
+        the stream appends later needs no further commit."""
+        if any((e.layer, e.table_name, e.path) == (layer, name, path) for e in self.current_entries()):
+            return
+        started = time.perf_counter()
+        table = Entry(layer, name, "BASE TABLE", path, 0, 0.0)
+        rows = read_entry(self.spark, table).count()
+        self.publish(new_run_id(), [replace(table, row_count=rows, seconds=time.perf_counter() - started)])
 
     # ---- writing ----------------------------------------------------------------------------
     def _write(self, run_id: str, layer: str, name: str, df: DataFrame, table_type: str = "BASE TABLE",
@@ -307,7 +343,8 @@ class Warehouse:
         unknown = set(tables) - set(SOURCE_TABLES)
         if unknown:
             raise ValueError(f"unknown silver tables: {sorted(unknown)}")
-        bronze = {name: (lambda n=name: self.table("bronze", n)) for name in SOURCE_TABLES}
+        committed = self.snapshot()
+        bronze = {name: (lambda n=name: committed.table("bronze", n)) for name in SOURCE_TABLES}
         run_id = new_run_id()
         entries = self._silver_entries(run_id, bronze, tables, as_of, load_time, {})
         self.publish(run_id, entries)
@@ -325,15 +362,15 @@ class Warehouse:
             done,
         )
         out["dim_customers"], out["dim_products"] = dims
-        customers = self._read_entry(out["dim_customers"])
-        products = self._read_entry(out["dim_products"])
+        customers = read_entry(self.spark, out["dim_customers"])
+        products = read_entry(self.spark, out["dim_products"])
         if ("gold", "fact_sales") in done:
             out["fact_sales"] = done[("gold", "fact_sales")]
         else:
             fact = gd.fact_sales(silver.sales, products, customers)
             fact = fact.withColumn("order_year", F.year("order_date")).sortWithinPartitions("order_year", "order_date")
             out["fact_sales"] = self._write(run_id, "gold", "fact_sales", fact, partition_by=["order_year"])
-        fact = self._read_entry(out["fact_sales"]).select(*columns(GOLD["fact_sales"]))
+        fact = read_entry(self.spark, out["fact_sales"]).select(*columns(GOLD["fact_sales"]))
         out["report_customers"], out["report_products"] = self._write_all(
             run_id,
             [
@@ -395,17 +432,10 @@ class Warehouse:
         run_id, load_time, resumed = self._resume_or_start(source_dir, as_of, fmt)
         done = self._done_steps(run_id) if resumed else {}
         bronze_entries = self._bronze_entries(run_id, source_dir, fmt, done)
-        bronze = {e.table_name: (lambda e=e: self._read_entry(e)) for e in bronze_entries}
+        bronze = {e.table_name: (lambda e=e: read_entry(self.spark, e)) for e in bronze_entries}
         silver_entries = self._silver_entries(run_id, bronze, SOURCE_TABLES, as_of, load_time, done)
-        by_name = {e.table_name: self._read_entry(e) for e in silver_entries}
-        silver = gd.Silver(
-            customers=by_name["crm_cust_info"],
-            products=by_name["crm_prd_info"],
-            sales=by_name["crm_sales_details"],
-            demographics=by_name["erp_cust_az12"],
-            locations=by_name["erp_loc_a101"],
-            categories=by_name["erp_px_cat_g1v2"],
-        )
+        by_name = {e.table_name: read_entry(self.spark, e) for e in silver_entries}
+        silver = silver_tables(by_name.__getitem__)
         gold_entries = self._gold_entries(run_id, silver, as_of, done)
         entries = bronze_entries + silver_entries + gold_entries
         self.publish(new_run_id(), entries)  # later than any load committed since the run began

@@ -1,5 +1,6 @@
 """Jobs read from a committed warehouse give the same rows as jobs derived from the extracts."""
 
+import os
 import tempfile
 
 import pytest
@@ -36,3 +37,38 @@ def test_job_on_warehouse_equals_job_on_extracts(spark, small_dir, warehouse, na
     on_extracts = fn(spark, small_dir, **kwargs)
     assert on_warehouse.columns == on_extracts.columns
     assert _rows(on_warehouse) == _rows(on_extracts)
+
+
+def test_tables_of_a_model_come_from_one_commit(spark, small_dir, scratch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="model-", dir=scratch))
+    wh.load_bronze(small_dir)
+    before = wh.snapshot()
+    wh.load_bronze(small_dir)
+    assert before.table("bronze", "crm_prd_info").inputFiles() != wh.table("bronze", "crm_prd_info").inputFiles()
+    assert {e.path.split("/runs/")[1].split("/")[0] for e in before.entries} == {before.entries[0].path.split("/runs/")[1].split("/")[0]}
+
+
+def test_slice_without_filters_is_the_whole_fact(spark, small_dir, warehouse):
+    assert jobs.slice_sales(spark, warehouse).count() == jobs.fact_sales(spark, warehouse).count()
+    assert 0 < jobs.saved_slice(spark, warehouse).count() < jobs.fact_sales(spark, warehouse).count()
+
+
+def test_jobs_read_csv_extracts(spark, small_dir, scratch):
+    folder = tempfile.mkdtemp(prefix="csv-", dir=scratch)
+    for file in os.listdir(small_dir):
+        if file.startswith(("crm_", "erp_")):
+            spark.read.parquet(f"{small_dir}/{file}").write.csv(f"{folder}/{file.removesuffix('.parquet')}.csv", header=True)
+    model = jobs.SourceModel(spark, folder, AS_OF, fmt="csv")
+    assert _rows(jobs.revenue_by_category(spark, model)) == _rows(jobs.revenue_by_category(spark, small_dir))
+
+
+def test_streamed_sales_become_the_silver_table_that_gold_reads(spark, small_dir, scratch):
+    root = tempfile.mkdtemp(prefix="adopted-", dir=scratch)
+    wh = Warehouse(spark, root)
+    wh.load_bronze(small_dir)
+    wh.load_silver(["crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"], AS_OF)
+    streamed = jobs.stream_sales_ingest(spark, small_dir, root)
+    jobs.stream_sales_ingest(spark, small_dir, root)
+    assert wh.table("silver", "crm_sales_details").count() == streamed.count() == wh.table("bronze", "crm_sales_details").count()
+    wh.build_gold(AS_OF)
+    assert wh.table("gold", "fact_sales").count() >= streamed.count()

@@ -29,7 +29,7 @@ def star(spark, small_dir, scratch):
 
 def _all(star):
     f, p, c = star.fact_sales, star.dim_products, star.dim_customers
-    sliced = dashboard.slice_sales(f, c, config.DASHBOARD_DATE_FROM, config.DASHBOARD_DATE_TO, config.DASHBOARD_COUNTRIES)
+    sliced = dashboard.slice_sales(f, c, **config.SAVED_SLICER)
     return {
         "slice": sliced,
         "kpis": dashboard.dashboard_kpis(sliced),

@@ -12,7 +12,7 @@ from starmart.plans.dashboard import with_slice_sql
 
 from .conftest import AS_OF, duck_with_extracts
 
-SLICE = (config.DASHBOARD_DATE_FROM, config.DASHBOARD_DATE_TO, config.DASHBOARD_COUNTRIES)
+SLICE = tuple(config.SAVED_SLICER.values())
 
 
 def _sliced(m):
