@@ -8,9 +8,10 @@
 2. *Band.* Nodes that agree in a whole band of parts meet in a bucket.
 3. *Verify.* In every bucket the most central node, the one that meets most others, is compared with
    the rest by exact multiset overlap, which settles large groups of copies in as many comparisons as
-   they have members. What a bucket still holds apart is then compared pairwise in small buckets, and
-   with a second central node, taken from those the first did not link, in large ones. Similar texts
-   meet in eight buckets on average, so a link that one bucket leaves out is found in another.
+   they have members. What a small bucket still holds apart is then compared pairwise. Large buckets
+   that do so overlap widely, as their texts share a template; chained by their common nodes they form
+   crowds, in which every text is compared with all that are not linked to it yet. Tasks take two
+   blocks of a crowd each and count common shingles from an index, so no pair becomes a row.
 4. *Join.* Connected components of the verified links are the groups.
 """
 
@@ -35,6 +36,8 @@ BANDS, PARTS = 32, 6
 SMALL_BUCKET = 8
 #: Members that a task compares with one central node.
 GROUP = 500
+#: Shingles in a block of a crowd, about.
+BLOCK = 500_000
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +107,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = run_hashes(values, starts, starts + PARTS).view(np.int64)
         empty = np.diff(bounds) == 0
         lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1) * BANDS, pa.int32()), pa.array(bands))
-        yield pa.record_batch([part.column("key"), pa.array(digests(hashes, bounds), mask=empty), lists], ["key", "node", "bands"])
+        columns = [part.column("key"), pa.array(digests(hashes, bounds), mask=empty), pa.array(np.diff(bounds)), lists]
+        yield pa.record_batch(columns, ["key", "node", "shingles", "bands"])
 
 
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +148,86 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_overlap, "a long, b long")
 
 
+def similar_across(hashes: np.ndarray, text: np.ndarray, times: np.ndarray, component: np.ndarray, side: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all texts of different components with at least the least similarity.
+
+    ``hashes``, ``text`` and ``times`` are weighted shingles sorted by text. Only texts of different
+    ``side`` are compared, or all if there is one side. A pair that earlier links join is left out.
+
+    Each occurrence of a shingle counts as an element of its own, so the overlap of two texts is the
+    number of elements they share. A similar text must hold one of the rarest elements, as the others
+    are too few for the overlap; most texts are told apart by these alone.
+    """
+    n, two_sides = len(component), len(np.unique(side)) > 1
+    copy = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    owner = np.repeat(text, times)
+    _, element, held = np.unique(mixed(np.repeat(hashes, times) + copy.astype(np.uint64)), return_inverse=True, return_counts=True)
+    rank = np.empty(len(held), np.int64)
+    rank[np.argsort(held, kind="stable")] = np.arange(len(held))
+    element = rank[element]
+    by_element = np.argsort(element, kind="stable")
+    holders, at = owner[by_element], np.concatenate([[0], np.cumsum(np.sort(held))])
+    elements, total = element[np.lexsort((element, owner))], np.bincount(owner, minlength=n)
+    bounds = np.concatenate([[0], np.cumsum(total)])
+
+    def shared(some: np.ndarray) -> np.ndarray:
+        return np.bincount(np.concatenate([holders[a:b] for a, b in zip(at[some], at[some + 1])]), minlength=n)
+
+    _, component, members = np.unique(component, return_inverse=True, return_counts=True)
+    largest = component == members.argmax()
+    waiting, links = np.ones(n, bool), []
+    for i in np.flatnonzero(~largest):  # pairs with the largest component are met from their other text
+        waiting[i] = False
+        others = waiting & (component != component[i]) & (np.minimum(total, total[i]) >= SIMILARITY * np.maximum(total, total[i]))
+        if two_sides:
+            others &= side != side[i]
+        own = elements[bounds[i] : bounds[i + 1]]
+        rarest = int((1 - SIMILARITY) * len(own)) + 2  # one more than needed, against rounding
+        if not others.any() or not (others & (shared(own[:rarest]) > 0)).any():
+            continue
+        common = shared(own)
+        for j in np.flatnonzero(others & (common >= SIMILARITY * (total + total[i] - common))):
+            if component[j] != component[i]:
+                links.append((int(i), int(j)))
+                component[component == component[j]] = component[i]
+    return links
+
+
+def _links_of_blocks(rows: pa.Table) -> pa.Table:
+    """Links between the texts of one or two blocks of a crowd."""
+    parts, kept, n = [], [], 0
+    for part in (part for batch in rows.to_batches() for part in slices(batch, "text")):
+        hashes, bounds = shingles(split_words(part.column("text")))
+        right = digests(hashes, bounds) == part.column("node").to_numpy()  # else another text under a repeated id
+        hashes, text, times = weighted(hashes, bounds)
+        parts.append((hashes, text + n, times))
+        kept.append(right)
+        n += part.num_rows
+    hashes, text, times = map(np.concatenate, zip(*parts))
+    right = np.concatenate(kept)
+    _, first = np.unique(np.where(right, rows["node"].to_numpy(), 0), return_index=True)
+    once = np.zeros(n, bool)
+    once[first] = True
+    once &= right
+    place, use = np.cumsum(once) - 1, once[text]
+    node, component, side = (rows[name].to_numpy()[once] for name in ("node", "component", "block"))
+    links = similar_across(hashes[use], place[text[use]], times[use], component, side) if len(node) > 1 else []
+    return pa.table({"a": pa.array([node[i] for i, _ in links], pa.int64()), "b": pa.array([node[j] for _, j in links], pa.int64())})
+
+
+def _across_crowds(met: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between the components that the buckets of ``met`` (``band``, ``value``, ``node``,
+    ``component``) hold apart, as ``a`` and ``b``."""
+    heads = met.groupBy("band", "value").agg(F.min("node").alias("b"))
+    chained = components(met.join(heads, ["band", "value"]).select(F.col("node").alias("a"), "b"))
+    members = chained.select("node", F.col("component").alias("crowd")).join(met.select("node", "component").distinct(), "node").join(nodes, "node")
+    blocks = members.groupBy("crowd").agg(F.ceil(F.sum("shingles") / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("low"), F.greatest("block", k).alias("high")))
+    texts = placed.join(docs, "key").select("crowd", "node", "component", "block", F.explode(pairs).alias("pair"), "text")
+    return texts.groupBy("crowd", "pair").applyInArrow(_links_of_blocks, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group`` for every row of ``docs``: the smallest key among the row's near duplicates,
     its own if it has none.
@@ -154,10 +238,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    signed = stored(source.mapInArrow(_sign, f"key {kind}, node long, bands array<long>"))
-    nodes = stored(signed.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("bands").alias("bands")))
+    signed = stored(source.mapInArrow(_sign, f"key {kind}, node long, shingles long, bands array<long>"))
+    nodes = stored(signed.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands")))
     banded = nodes.where("key IS NOT NULL").select("node", F.posexplode("bands").alias("band", "value"))
-    nodes = nodes.select("node", "key")
+    nodes = nodes.select("node", "key", "shingles")
 
     sizes = banded.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     met = stored(banded.join(sizes, ["band", "value"]))
@@ -171,19 +255,15 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     grouped = components(links)
     joined = met.join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_rows = stored(joined.join(split.select("band", "value"), ["band", "value"]).select("band", "value", "size", "reach", "node", "component"))
+    open_rows = stored(joined.join(split.select("band", "value"), ["band", "value"]).select("band", "value", "size", "node", "component"))
     small, large = open_rows.where(F.col("size") <= SMALL_BUCKET), open_rows.where(F.col("size") > SMALL_BUCKET)
     other = small.select("band", "value", F.col("node").alias("center"), F.col("component").alias("other"))
     pairs = small.join(other, ["band", "value"]).where("center < node AND component <> other")
-    central = F.max_by(F.struct("node", "component"), F.struct("reach", "node"))
-    first = large.groupBy("band", "value").agg(central["component"].alias("linked"))
-    apart = large.join(first, ["band", "value"]).where("component <> linked")
-    second = apart.groupBy("band", "value").agg(central.alias("c")).select("band", "value", F.col("c.node").alias("center"), F.col("c.component").alias("other"))
-    stars_again = large.join(second, ["band", "value"]).where("component <> other")
-    rest = pairs.select("center", F.col("node").alias("member")).unionByName(stars_again.select("center", F.col("node").alias("member"))).distinct()
+    rest = pairs.select("center", F.col("node").alias("member")).distinct()
     tested = stars.unionByName(stars.select(F.col("member").alias("center"), F.col("center").alias("member")))
     untested = stored(rest.join(tested, ["center", "member"], "left_anti"))
     links = grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_verified(untested, nodes, source))
+    links = links.unionByName(_across_crowds(large, nodes, source))
 
     linked = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = linked.groupBy("component").agg(F.min("key").alias("group"))
