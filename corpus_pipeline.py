@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.packed(spark, docs)
+    return packing.pack_texts(docs, packing.tokenizer_file())
 
 
 STAGES = [

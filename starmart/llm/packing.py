@@ -216,14 +216,14 @@ def pack_texts(
     return source.mapInArrow(pack, schema).withColumnRenamed("key", key)
 
 
-def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces and their places in the packed sequences."""
-    return packed(spark, read_table(spark, folder, "documents"))
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def packed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` with a checksum in place of their ids."""
-    pieces = pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in the packed sequences, with a checksum in place of the
+    ids."""
+    pieces = pack_texts(read_table(spark, folder, "documents"), tokenizer_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_id"
     )
