@@ -5,8 +5,9 @@ line, known by its hash, gets a HyperLogLog sketch of its sites. Sketches merge,
 sketch per line however often it occurs. Lines whose estimate is too close to the limit to decide get an
 exact distinct count; the others are settled by the sketch.
 
-A text of which such lines make up more than half is a copy of a widely published text rather than a
-page with boilerplate on it. It stays as it is, for near-duplicate removal to judge.
+A text that stands on as many sites line by line is a syndicated article. It stays as it is, for
+near-duplicate removal to judge, and does not count for its lines: a site that adds a line of its own to
+the article keeps the article. All other texts lose their boilerplate, however much of them it is.
 """
 
 from __future__ import annotations
@@ -21,8 +22,6 @@ SITES = 10
 #: Logarithm of the sketch's size, and relative distance from the limit that its estimate settles: over
 #: three standard errors (1.04 / 2**(LOG_SIZE / 2)).
 LOG_SIZE, SETTLED = 8, 0.25
-#: Largest share of a text's characters that counts as boilerplate.
-MOST_OF_TEXT = 0.5
 
 
 def _line_hash(line: Column) -> Column:
@@ -47,16 +46,18 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     stay null. Rows that repeat a key are judged by their own text.
     """
     body = F.split(F.col(text), "\n")
-    known = docs.withColumn("__digest", F.xxhash64(text))
-    hashes = F.array_distinct(F.transform(F.filter(body, lambda line: F.trim(line) != ""), _line_hash))
-    lines = stored(known.select(F.col(key).alias("key"), "__digest", F.col(site).cast("string").alias("site"), F.explode(hashes).alias("line")))
-    found = lines.join(boilerplate(lines, sites), "line")
+    hashes = F.transform(F.filter(body, lambda line: F.trim(line) != ""), _line_hash)
+    known = docs.withColumn("__digest", F.xxhash64(hashes))
+    lines = stored(known.select(F.col(key).alias("key"), "__digest", F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(hashes)).alias("line")))
+    spread = stored(lines.join(boilerplate(lines, sites), "line"))  # holds all lines of syndicated articles
+    articles = boilerplate(spread.select(F.col("__digest").alias("line"), "site"), sites)
+    pages = stored(spread.join(articles.select(F.col("line").alias("__digest")), "__digest", "left_anti"))
+    found = pages.join(boilerplate(pages, sites), "line")
     listed = found.groupBy(F.col("key").alias("__key"), F.col("__digest").alias("__of")).agg(F.collect_set("line").alias("__lines"))
     same = known[key].eqNullSafe(listed["__key"]) & (known["__digest"] == listed["__of"])
     rest = F.array_join(F.filter(body, lambda line: ~F.array_contains("__lines", _line_hash(line))), "\n")
-    joined = known.join(listed, same, "left").withColumn("__rest", F.when(F.col("__lines").isNotNull(), rest))
-    little = F.length("__rest") >= (1 - MOST_OF_TEXT) * F.length(text)
-    return joined.withColumn(text, F.when(little, F.col("__rest")).otherwise(F.col(text))).select(*docs.columns)
+    joined = known.join(listed, same, "left")
+    return joined.withColumn(text, F.when(F.col("__lines").isNotNull(), rest).otherwise(F.col(text))).select(*docs.columns)
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
