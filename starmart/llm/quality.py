@@ -8,6 +8,11 @@ each metric gets an upper fence, ``q75 + spread * max(q75 - q25, floor)``, and a
 fence is rejected. Fences lie outside the bulk of every group, so a group of uniformly clean texts
 loses nothing.
 
+A group of few texts, or one with much junk, would fence itself in with its junk. The same sketches are
+therefore merged into those of each language and of the whole table, and a fence lies beyond the wider
+level's by no more than the group's lower quartile does. That quartile moves if the whole group is
+unlike the others, but not with junk in up to three quarters of it, and counts by the group's size.
+
 Only DataFrame functions run; the texts are read once and never shuffled.
 """
 
@@ -29,6 +34,9 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 #: Metrics with adaptive fences, and the least interquartile range each is taken to have.
 FENCED = {"symbol_share": 0.01, "duplicate_line_share": 0.12, "repeated_share": 0.1, "shout_share": 0.03, "word_length": 0.5}
 
+#: Texts at which a group's own lower quartile counts as much as the wider level's.
+TRUSTED = 20
+
 
 def _possible_repeats() -> Column:
     """Positions of ``__windows`` whose hash may occur twice, with the hash.
@@ -99,18 +107,41 @@ def _shares(metrics: DataFrame) -> dict[str, Column]:
     }
 
 
+def _fences(sketches: DataFrame, groups: Sequence[str], spread: float) -> DataFrame:
+    """Size, lower quartiles and upper fences of each group by its own texts alone."""
+    quantile = lambda name, rank: F.expr(f"kll_sketch_get_quantile_double({name}, {rank}D)")
+    low = {name: quantile(name, 0.25) for name in FENCED}
+    high = {name: quantile(name, 0.75) for name in FENCED}
+    return sketches.select(
+        *[F.col(g).alias(f"__{g}") for g in groups], "__n", *[low[n].alias(f"low_{n}") for n in FENCED],
+        *[(high[n] + spread * F.greatest(F.lit(floor), high[n] - low[n])).alias(f"max_{n}") for n, floor in FENCED.items()],
+    )
+
+
 def adaptive_fences(metrics: DataFrame, groups: Sequence[str], spread: float) -> DataFrame:
     """One row per group with an upper fence for each metric, from merged quantile sketches of the
-    texts that pass the fixed floor. Null group values form groups of their own."""
+    texts that pass the fixed floor. Null group values form groups of their own.
+
+    Each of ``groups`` divides the groups of those before it, whose fences bound the narrower ones."""
     sound = metrics.where(~F.col("base_failed"))
-    sketches = sound.groupBy(*groups).agg(*[F.kll_sketch_agg_double(c.cast("double")).alias(n) for n, c in _shares(metrics).items()])
-    fence = lambda name, floor: F.expr(
-        f"kll_sketch_get_quantile_double({name}, 0.75D) + {spread}D * greatest({floor}D, "
-        f"kll_sketch_get_quantile_double({name}, 0.75D) - kll_sketch_get_quantile_double({name}, 0.25D))"
-    )
-    return sketches.select(
-        *[F.col(g).alias(f"__{g}") for g in groups], *[fence(n, floor).alias(f"max_{n}") for n, floor in FENCED.items()]
-    )
+    values = [F.kll_sketch_agg_double(c.cast("double")).alias(n) for n, c in _shares(metrics).items()]
+    levels = [stored(sound.groupBy(*groups).agg(F.count("*").alias("__n"), *values))]
+    for k in reversed(range(len(groups))):
+        merged = [F.kll_merge_agg_double(n).alias(n) for n in FENCED]
+        levels.append(levels[-1].groupBy(*groups[:k]).agg(F.sum("__n").alias("__n"), *merged))
+    fences = _fences(levels.pop(), [], spread)
+    for k in range(1, len(groups) + 1):
+        own, wide = _fences(levels.pop(), groups[:k], spread).alias("own"), fences.alias("wide")
+        on = F.lit(True)
+        for g in groups[: k - 1]:
+            on = on & F.col(f"own.__{g}").eqNullSafe(F.col(f"wide.__{g}"))
+        trust = F.col("own.__n") / (F.col("own.__n") + TRUSTED)
+        shift = {n: trust * (F.col(f"own.low_{n}") - F.col(f"wide.low_{n}")) for n in FENCED}
+        fences = own.join(wide, on).select(
+            *[F.col(f"own.__{g}") for g in groups[:k]], "own.__n", *[(F.col(f"wide.low_{n}") + shift[n]).alias(f"low_{n}") for n in FENCED],
+            *[F.least(f"own.max_{n}", F.col(f"wide.max_{n}") + F.greatest(F.lit(0.0), shift[n])).alias(f"max_{n}") for n in FENCED],
+        )
+    return fences.select(*[f"__{g}" for g in groups], *[f"max_{n}" for n in FENCED])
 
 
 def judge_quality(
