@@ -17,9 +17,10 @@ import datetime as dt
 import hashlib
 import os
 import re
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import config
 from .plans import analysis, checks, dashboard, explore, ranking, reports
@@ -609,6 +610,16 @@ def load_bronze(spark, source_dir, warehouse_dir=None):
     return open_warehouse(spark, source_dir, warehouse_dir).load_bronze(source_dir)
 
 
+def load_csv_extracts(spark, source_dir, warehouse_dir=None):
+    """Load the six extracts from CSV files into typed bronze tables and report per stored table its rows, NULLs,
+    empty strings and characters, to compare with the source system's own figures."""
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
+    wh.load_bronze(source_dir, "csv")
+    stored = wh.snapshot()
+    profiles = [explore.profile_values(stored.table("bronze", n)).select(F.lit(n).alias("table_name"), "*") for n in SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_silver(spark, source_dir, tables=None, as_of=None, warehouse_dir=None):
     """Reload bronze from the extracts, then clean it into silver (all tables, or ``tables``)."""
     wh = open_warehouse(spark, source_dir, warehouse_dir)

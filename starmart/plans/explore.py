@@ -38,6 +38,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_values(df: DataFrame) -> DataFrame:
+    """One row that tells whether a copy of ``df`` is complete: its rows, NULLs, empty strings and characters."""
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    total = lambda names, count: sum((count(F.col(c)) for c in names), F.lit(0)).cast("bigint")
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        total(df.columns, lambda c: F.count_if(c.isNull())).alias("null_count"),
+        total(texts, lambda c: F.count_if(c == "")).alias("empty_count"),
+        total(texts, lambda c: F.coalesce(F.sum(F.length(c)), F.lit(0))).alias("text_length"),
+    )
+
+
 def distinct_countries(customers: DataFrame) -> DataFrame:
     """The country domain of the customer dimension, NULL included."""
     return customers.select("country").distinct()

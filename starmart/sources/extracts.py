@@ -3,6 +3,10 @@
 Extracts come as Parquet (``<source_dir>/<name>.parquet``, a file or a folder) or as CSV with a header
 row (``<source_dir>/<name>.csv``). Columns bind by position for CSV, as a header-skipping bulk copy
 does; nothing is inferred.
+
+CSV values in double quotes may hold commas, line breaks and quotes, the last written twice. An unquoted
+empty field is NULL, ``""`` an empty string. A line break inside a value hides where records begin, so a task
+reads a whole file: deliver large extracts as a folder of several files.
 """
 
 from __future__ import annotations
@@ -32,7 +36,10 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
         return (
             spark.read.schema(schema)
             .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
             .option("mode", "FAILFAST")
+            .option("columnPruning", False)  # or rows with missing or extra fields pass when few columns are read
             .option("enforceSchema", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
