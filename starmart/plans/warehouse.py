@@ -2,15 +2,19 @@
 
 Layout::
 
-    <root>/runs/<run_id>/<layer>/<table>-<attempt>/   Parquet files of one table written by one run
+    <root>/tables/<layer>/<table>/run=<run_id>-<attempt>/   Parquet files of one table written by one run
     <root>/runs/<run_id>/_done/step=<layer.table>/     marker written after a table is complete
     <root>/_pending/run_id=<run_id>/                   runs started, with their source and as-of date
     <root>/_commits/run_id=<commit_id>/                one record per publish: the full table map
 
 Every write goes to a new folder, so a failed or stopped job never touches what readers see.
 Publishing is one small commit record naming, for every layer, the folder of each table; readers
-(and the SQL views) follow the latest commit. A load replaces a layer by committing new folders,
-never by appending. Old run folders are left in place for the operator's retention policy.
+follow the latest commit. A load replaces a layer by committing new folders, never by appending. Old
+run folders are left in place for the operator's retention policy.
+
+SQL views never name a run. Each reads the folder of all runs of its table and picks the one of the latest
+commit, as a partition, by a subquery that is the same in every view. So the commit record switches all views
+at once, and Spark runs the subquery once for a statement that joins several of them.
 
 One job at a time writes to a warehouse root: a commit record is the previous map with the job's
 tables replaced, so two loads committing at the same moment would not see each other's tables.
@@ -52,6 +56,8 @@ _ENTRY = T.StructType(
         T.StructField("seconds", T.DoubleType()),
     ]
 )
+# A commit's rows also carry its whole table map, from ``<layer>.<table>`` to the table's run.
+_COMMIT = T.StructType([*_ENTRY.fields, T.StructField("runs", T.MapType(T.StringType(), T.StringType()))])
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,11 @@ class Entry:
     row_count: int
     seconds: float
 
+    @property
+    def run(self) -> str:
+        """The table's run partition, or its whole path if it lies elsewhere."""
+        return self.path.rpartition("/run=")[2]
+
 
 def _run_concurrently(tasks: Sequence[Callable]) -> list:
     """Run independent driver-side steps (each submits its own Spark jobs) on threads, so small jobs
@@ -145,7 +156,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database_prefix = database_prefix
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
-        self._seed(f"{self.root}/_commits/run_id=0-seed", _ENTRY)
+        self._seed(f"{self.root}/_commits/run_id=0-seed", _COMMIT)
         self._seed(f"{self.root}/_pending/run_id=0-seed", self._PENDING)
 
     def _seed(self, path: str, schema: T.StructType) -> None:
@@ -176,9 +187,11 @@ class Warehouse:
         return [Entry(**{f: r[f] for f in _ENTRY.fieldNames()}) for r in rows]
 
     def _commit(self, run_id: str, entries: Iterable[Entry]) -> None:
-        rows = [tuple(getattr(e, f) for f in _ENTRY.fieldNames()) for e in entries]
+        entries = list(entries)
+        runs = {f"{e.layer}.{e.table_name}": e.run for e in entries}
+        rows = [(*(getattr(e, f) for f in _ENTRY.fieldNames()), runs) for e in entries]
         (
-            self.spark.createDataFrame(rows, _ENTRY)
+            self.spark.createDataFrame(rows, _COMMIT)
             .coalesce(1)
             .write.mode("errorifexists")
             .parquet(f"{self.root}/_commits/run_id={run_id}")
@@ -189,31 +202,38 @@ class Warehouse:
         return [e for e in self.current_entries() if (e.layer, e.table_name) not in keep] + list(replaced)
 
     def publish(self, run_id: str, entries: Sequence[Entry]) -> list[Entry]:
-        """Commit ``entries`` over the current map in one record, then repoint the SQL views."""
+        """Commit ``entries`` over the current map in one record, which also switches all SQL views."""
         merged = self._merge(entries)
+        self.define_views(merged)
         self._commit(run_id, merged)
-        self.publish_views(merged)
         return merged
 
     def database(self, layer: str) -> str:
         return f"{self.database_prefix}{layer}"
 
-    def publish_views(self, entries: Sequence[Entry] | None = None) -> None:
-        """Point ``<layer>.<table>`` views at the committed folders."""
-        entries = self.current_entries() if entries is None else entries
+    def define_views(self, entries: Sequence[Entry]) -> None:
+        """Define the views ``<layer>.<table>`` of ``entries``. Until these are committed, the views show the
+        tables of the latest commit, and a view of a new table is empty."""
         for layer in {e.layer for e in entries}:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        before = {(e.layer, e.table_name): e for e in self.current_entries()}
+        quoted = lambda path: path.replace("`", "``")
 
         def create(e: Entry) -> None:
             cols = ", ".join(f"`{c}`" for c in self._columns(e.layer, e.table_name))
-            location = e.path.replace("`", "``")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.database(e.layer)}.{e.table_name} AS "
-                f"SELECT {cols} FROM parquet.`{location}`"
-            )
+            run = f"(SELECT max_by(runs, run_id) FROM parquet.`{quoted(self.root)}/_commits`)['{e.layer}.{e.table_name}']"
+            both = {x.path for x in (e, before.get((e.layer, e.table_name))) if x}
+            parts = [f"SELECT {cols} FROM parquet.`{quoted(path)}` WHERE {run} = '{path}'"
+                     for path in sorted(both) if "/run=" not in path]  # kept elsewhere, by a stream
+            if len(parts) < len(both):
+                parts.append(f"SELECT {cols} FROM parquet.`{quoted(self._folder(e.layer, e.table_name))}` WHERE run = {run}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(e.layer)}.{e.table_name} AS {' UNION ALL '.join(parts)}")
 
         _run_concurrently([lambda e=e: create(e) for e in entries])
 
+    def _folder(self, layer: str, name: str) -> str:
+        return f"{self.root}/tables/{layer}/{name}"
+
     @staticmethod
     def _columns(layer: str, table: str) -> list[str]:
         if layer == "bronze":
@@ -253,7 +273,7 @@ class Warehouse:
     def _write(self, run_id: str, layer: str, name: str, df: DataFrame, table_type: str = "BASE TABLE",
                partition_by: Sequence[str] = ()) -> Entry:
         """Write one table to a fresh folder of the run, counting rows during the same pass."""
-        path = f"{self.root}/runs/{run_id}/{layer}/{name}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder(layer, name)}/run={run_id}-{uuid.uuid4().hex[:8]}"
         observed = Observation(f"{layer}_{name}_{uuid.uuid4().hex[:8]}")
         started = time.perf_counter()
         writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
@@ -407,7 +427,7 @@ class Warehouse:
         if pending is not None and "run_id" in pending.columns:
             candidates = pending.where((F.col("source_dir") == source_dir) & (F.col("as_of") == F.lit(as_of)) & (F.col("extracts") == extracts))
             if committed is not None and "run_id" in committed.columns:
-                run = F.substring_index(F.substring_index("path", "/runs/", -1), "/", 1)
+                run = F.regexp_extract("path", "/run=(.*)-[^-]*$", 1)
                 finished = committed.where("layer = 'gold'").select(run.alias("run_id")).distinct()
                 candidates = candidates.join(finished, "run_id", "left_anti")
             last = candidates.orderBy(F.col("run_id").desc()).first()

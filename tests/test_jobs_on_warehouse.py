@@ -45,7 +45,7 @@ def test_tables_of_a_model_come_from_one_commit(spark, small_dir, scratch):
     before = wh.snapshot()
     wh.load_bronze(small_dir)
     assert before.table("bronze", "crm_prd_info").inputFiles() != wh.table("bronze", "crm_prd_info").inputFiles()
-    assert {e.path.split("/runs/")[1].split("/")[0] for e in before.entries} == {before.entries[0].path.split("/runs/")[1].split("/")[0]}
+    assert len({e.run.rpartition("-")[0] for e in before.entries}) == 1
 
 
 def test_slice_without_filters_is_the_whole_fact(spark, small_dir, warehouse):

@@ -160,6 +160,44 @@ def test_restarted_refresh_is_visible_and_never_reuses_replaced_extracts(spark,
     assert wh.profile_tables().count() == 17
 
 
+def _fewer_customers(table):
+    import pyarrow.compute as pc
+
+    return table.filter(pc.greater(table.column("cst_id"), 60))
+
+
+def test_views_switch_together_wherever_a_publish_stops(spark, small_dir, root, scratch, monkeypatch):
+    wh = Warehouse(spark, root, database_prefix="v_")
+    wh.refresh(small_dir, AS_OF)
+    views = [f"v_{e.layer}.{e.table_name}" for e in wh.current_entries()]
+    count = lambda: {view: spark.table(view).count() for view in views}
+    before = count()
+    source = tempfile.mkdtemp(prefix="src-", dir=scratch)
+    _copy_source(small_dir, source, {"crm_cust_info": _fewer_customers})  # all surrogate keys move
+
+    def stop(*args, **kwargs):
+        raise _Stop()
+
+    for step in ("_gold_entries", "define_views", "_commit"):
+        with monkeypatch.context() as patched, pytest.raises(_Stop):
+            patched.setattr(Warehouse, step, stop)
+            wh.refresh(source, AS_OF)
+        assert count() == before
+
+    customers = spark.table("v_gold.dim_customers")  # planned before the switch
+    monkeypatch.setattr(Warehouse, "define_views", lambda *args: None)  # the record alone switches them
+    wh.refresh(source, AS_OF)
+    assert customers.count() == before["v_gold.dim_customers"]
+    assert count() == {f"v_{e.layer}.{e.table_name}": e.row_count for e in wh.current_entries()} != before
+    orphans = "SELECT * FROM v_gold.fact_sales ANTI JOIN v_gold.dim_customers USING (customer_key) WHERE customer_key IS NOT NULL"
+    assert spark.sql(orphans).count() == 0
+    joined = spark.sql("SELECT country, sum(sales_amount) FROM v_gold.fact_sales JOIN v_gold.dim_customers USING (customer_key) GROUP BY ALL")
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("PartitionFilters: [isnotnull(run") == 2  # other runs are not read
+    assert "ReusedSubquery" in plan  # the run is chosen once for the whole statement
+
+
 def test_profile_lists_every_layer(spark, small_dir, root):
     wh = Warehouse(spark, root)
     wh.refresh(small_dir, AS_OF)
