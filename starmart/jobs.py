@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config
-from .plans import analysis, checks, dashboard, explore, ranking, reports
+from .plans import analysis, checks, dashboard, demand, explore, products, ranking, reconcile, reports
 from .plans import gold as gd
 from .plans.warehouse import Warehouse
 from .session import ensure_checkpoint_dir
@@ -396,6 +396,37 @@ def category_concentration_trend(spark, source_dir, as_of=None):
     return analysis.category_concentration_trend(m.fact_sales, m.dim_products)
 
 
+def customer_retention(spark, source_dir, as_of=None):
+    """Customers per month of their first order who order again in later months."""
+    return analysis.customer_retention(_model(spark, source_dir, as_of).fact_sales)
+
+
+def product_margins(spark, source_dir):
+    """Gross margin per product and year, each line at the cost in force on its order date."""
+    silver = _model(spark, source_dir).silver
+    found = products.product_margins(silver.sales, silver.products)
+    return found.withColumn("order_year", F.col("order_year").cast("int"))
+
+
+def products_bought_together(spark, source_dir):
+    """Pairs of products that share orders, and how much more often than by chance."""
+    return products.products_bought_together(_model(spark, source_dir).extracts.crm_sales_details)
+
+
+def forecast_demand(spark, source_dir, start=None, as_of=None):
+    """Units of each product to expect in the three months from ``start``. By default these are the last complete
+    months before the reporting date, so that the forecast can be compared with what was sold."""
+    m = _model(spark, source_dir, as_of)
+    month = 12 * m.as_of.year + m.as_of.month - 1 - 3
+    return demand.forecast_demand(m.silver.sales, start or dt.date(month // 12, month % 12 + 1, 1))
+
+
+def reconcile_sales(spark, source_dir, as_of=None):
+    """Lines and revenue per order year from the raw extract to the sales fact."""
+    m = _model(spark, source_dir, as_of)
+    return reconcile.reconcile_sales(m.extracts.crm_sales_details, m.silver.sales, m.fact_sales, m.dim_products, m.dim_customers)
+
+
 def product_cost_bands(spark, source_dir, as_of=None):
     """Current products per unit-cost band."""
     return analysis.product_cost_bands(_model(spark, source_dir, as_of).dim_products)

@@ -37,6 +37,24 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and for how much.
+
+    Lines are summed per customer and month first, so the window that finds a customer's first month sees one row per
+    month. Months in which nobody of a cohort orders have no row.
+    """
+    month = F.trunc("order_date", "month")
+    active = dated(fact).where("customer_key IS NOT NULL").groupBy("customer_key", month.alias("month")).agg(F.sum("sales_amount").alias("sales"))
+    joined = active.withColumn("cohort_month", F.min("month").over(W.partitionBy("customer_key")))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    cohorts = joined.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("sales").alias("total_sales"))
+    everyone = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(W.partitionBy("cohort_month"))
+    rate = F.col("active_customers").cast("double") / F.col("cohort_customers")
+    return cohorts.withColumn("cohort_customers", everyone).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers", rate.alias("retention_rate"), "total_sales")
+
+
 def approx_distinct(col: str, lg_k: int = 16) -> Column:
     """Approximate count of distinct non-NULL values from a HyperLogLog sketch with 2^lg_k buckets
     (relative standard error about 1.04 / 2^(lg_k/2): 0.41 % at 16). Each task keeps one compact,
