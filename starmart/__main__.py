@@ -14,7 +14,6 @@ reporting date is the session's ``spark.starmart.asOf``, else the current day.
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 
 from . import config, jobs
 from .plans.warehouse import Warehouse
@@ -36,7 +35,7 @@ def main(argv=None) -> None:
     if not args.source and not (args.command == "show" and args.warehouse):
         parser.error("--source is required (show also accepts --warehouse alone)")
     spark = build_session()
-    as_of = args.as_of or spark.conf.get(config.AS_OF_OPTION, None) or dt.date.today()
+    as_of = config.resolve_as_of(spark, args.as_of)
     if args.command == "show":
         if not args.job or not hasattr(jobs, args.job):
             parser.error("show needs the name of a job in starmart.jobs")

@@ -112,7 +112,7 @@ class WarehouseModel:
 def _model(spark, source, as_of=None, load_time=None):
     """A model of ``source``: a folder of extracts, a Warehouse whose committed tables are read, or a
     model already made, which keeps its own date and load time."""
-    if isinstance(source, SourceModel):
+    if isinstance(source, (SourceModel, WarehouseModel)):
         return source
     if isinstance(source, Warehouse):
         return WarehouseModel(source, as_of)
@@ -626,6 +626,14 @@ def check_orphan_facts(spark, source_dir, as_of=None):
     return checks.check_orphan_facts(m.fact_sales, m.dim_customers, m.dim_products)
 
 
+#: The checks that have failing rows, as against those that list values for review.
+QUALITY_CHECKS = (
+    check_customer_id, check_customer_spaces, check_product_id, check_product_spaces, check_product_cost, check_validity_order,
+    check_int_dates, check_sales_date_order, check_sales_arithmetic, check_birthdate_range, check_category_spaces, check_customer_key,
+    check_product_key, check_orphan_facts, check_dimension_natural_keys,
+)
+
+
 # Stored warehouse
 def open_warehouse(spark, source_dir, warehouse_dir=None) -> Warehouse:
     """The warehouse in ``warehouse_dir``, else the one kept for ``source_dir``. The latter's SQL databases
@@ -671,6 +679,21 @@ def refresh_warehouse(spark, source_dir, as_of=None, warehouse_dir=None):
     return open_warehouse(spark, source_dir, warehouse_dir).refresh(source_dir, as_of)
 
 
+def check_warehouse(warehouse: Warehouse, as_of=None) -> DataFrame:
+    """Run all quality checks on one commit's tables: each check's name and number of failing rows. The rows themselves
+    are stored as tables of the layer ``checks``."""
+    model = WarehouseModel(warehouse, as_of)
+    found = warehouse.store_results("checks", {c.__name__: (lambda c=c: c(warehouse.spark, model)) for c in QUALITY_CHECKS})
+    return found.select(F.col("table_name").alias("check_name"), F.col("row_count").alias("failing_rows"))
+
+
+def run_quality_checks(spark, source_dir, as_of=None, warehouse_dir=None):
+    """Refresh the warehouse from the extracts and run all quality checks on it."""
+    wh = open_warehouse(spark, source_dir, warehouse_dir)
+    wh.refresh(source_dir, as_of)
+    return check_warehouse(wh, as_of)
+
+
 def profile_tables(spark, source_dir, as_of=None, warehouse_dir=None):
     """Every table and view of a freshly refreshed warehouse with its kind and row count."""
     wh = open_warehouse(spark, source_dir, warehouse_dir)

@@ -126,7 +126,8 @@ KPI_LABELS = (
 
 
 def kpi_snapshot(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The seven headline measures as labelled decimal rows: one aggregate per table, then unpivoted."""
+    """The seven headline measures as labelled decimal rows, in report order. Each table is read once and its totals are
+    unpivoted together."""
     money = "decimal(38,2)"
     fact_measures = fact.agg(
         F.sum("sales_amount").cast(money).alias("m0"),
@@ -138,13 +139,13 @@ def kpi_snapshot(fact: DataFrame, products: DataFrame, customers: DataFrame) ->
     product_count = products.agg(F.count(F.lit(1)).cast(money).alias("m4"))
     customer_count = customers.agg(F.count(F.lit(1)).cast(money).alias("m5"))
 
-    def rows(df: DataFrame, positions: list[int]) -> DataFrame:
-        entries = ", ".join(f"'{KPI_LABELS[i]}', m{i}" for i in positions)
-        return df.select(F.expr(f"stack({len(positions)}, {entries}) AS (measure_name, measure_value)"))
 
-    return rows(fact_measures, [0, 1, 2, 3]).unionByName(rows(product_count, [4])).unionByName(
-        rows(customer_count, [5])
-    ).unionByName(rows(fact_measures, [6]))
+    def rows(df: DataFrame, *positions: int) -> DataFrame:
+        entries = ", ".join(f"{i}, '{KPI_LABELS[i]}', m{i}" for i in positions)
+        return df.select(F.expr(f"stack({len(positions)}, {entries}) AS (position, measure_name, measure_value)"))
+
+    labelled = rows(fact_measures, 0, 1, 2, 3, 6).unionByName(rows(product_count, 4)).unionByName(rows(customer_count, 5))
+    return labelled.orderBy("position").drop("position")
 
 
 def breakdown(df: DataFrame, by: str, measure: Column, name: str) -> DataFrame:

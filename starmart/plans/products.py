@@ -56,7 +56,7 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     orders = held.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     of = lambda side: orders.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
-    total = sales.agg(F.count_distinct("sls_ord_num").alias("total"))  # one row
-    counted = together.join(of("a"), "product_a").join(of("b"), "product_b").crossJoin(total)
-    lift = F.col("orders_together").cast("double") * F.col("total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    counted = together.join(of("a"), "product_a").join(of("b"), "product_b")
+    total = sales.agg(F.count_distinct("sls_ord_num")).scalar()
+    lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -204,7 +204,8 @@ class Warehouse:
     def publish(self, run_id: str, entries: Sequence[Entry]) -> list[Entry]:
         """Commit ``entries`` over the current map in one record, which also switches all SQL views."""
         merged = self._merge(entries)
-        self.define_views(merged)
+        known = self.spark.catalog.tableExists
+        self.define_views([e for e in merged if e in entries or not known(f"{self.database(e.layer)}.{e.table_name}")])
         self._commit(run_id, merged)
         return merged
 
@@ -220,7 +221,7 @@ class Warehouse:
         quoted = lambda path: path.replace("`", "``")
 
         def create(e: Entry) -> None:
-            cols = ", ".join(f"`{c}`" for c in self._columns(e.layer, e.table_name))
+            cols = ", ".join(f"`{c}`" for c in self._columns(e))
             run = f"(SELECT max_by(runs, run_id) FROM parquet.`{quoted(self.root)}/_commits`)['{e.layer}.{e.table_name}']"
             both = {x.path for x in (e, before.get((e.layer, e.table_name))) if x}
             parts = [f"SELECT {cols} FROM parquet.`{quoted(path)}` WHERE {run} = '{path}'"
@@ -234,8 +235,10 @@ class Warehouse:
     def _folder(self, layer: str, name: str) -> str:
         return f"{self.root}/tables/{layer}/{name}"
 
-    @staticmethod
-    def _columns(layer: str, table: str) -> list[str]:
+    def _columns(self, e: Entry) -> list[str]:
+        layer, table = e.layer, e.table_name
+        if layer not in LAYERS:
+            return read_entry(self.spark, e).columns
         if layer == "bronze":
             return columns(BRONZE[table])
         if layer == "silver":
@@ -410,6 +413,27 @@ class Warehouse:
         self.publish(run_id, entries)
         return self._audit(entries, with_seconds=False)
 
+    def store_results(self, layer: str, results: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+        """Store each result as a table of ``layer``, replacing that of an earlier call, and return its name and rows.
+
+        ``layer`` is one of the caller's, beside bronze, silver and gold. A result that cannot be computed keeps none of
+        the others from being stored; its error is raised once they are published.
+        """
+        run_id, failed = new_run_id(), {}
+
+        def one(name: str) -> Entry | None:
+            try:
+                return self._write(run_id, layer, name, results[name]())
+            except Exception as error:
+                failed[name] = error
+
+        entries = [e for e in _run_concurrently([lambda n=name: one(n) for name in results]) if e]
+        if entries:
+            self.publish(run_id, entries)
+        if failed:
+            raise ExceptionGroup(f"could not be computed: {', '.join(failed)}", list(failed.values()))
+        return self._audit(entries, with_seconds=False)
+
     # ---- end to end -------------------------------------------------------------------------
 
     def _extracts_mark(self, source_dir: str, fmt: str) -> int:
@@ -465,10 +489,11 @@ class Warehouse:
 
     # ---- inspection -------------------------------------------------------------------------
     def profile_tables(self) -> DataFrame:
-        """Every committed table and view: layer, name, kind and stored row count."""
+        """Every committed table and view of the three layers: layer, name, kind and stored row count."""
+        stored = [e for e in self.current_entries() if e.layer in LAYERS]
         rows = [
             (e.layer, e.table_name, e.table_type, e.row_count)
-            for e in sorted(self.current_entries(), key=lambda e: (LAYERS.index(e.layer), e.table_name))
+            for e in sorted(stored, key=lambda e: (LAYERS.index(e.layer), e.table_name))
         ]
         return self.spark.createDataFrame(
             rows, "table_schema string, table_name string, table_type string, row_count bigint"

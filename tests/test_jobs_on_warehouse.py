@@ -1,11 +1,12 @@
 """Jobs read from a committed warehouse give the same rows as jobs derived from the extracts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
-from starmart import jobs
+from starmart import config, jobs
 from starmart.plans.warehouse import Warehouse
 
 from .conftest import AS_OF
@@ -72,3 +73,28 @@ def test_streamed_sales_become_the_silver_table_that_gold_reads(spark, small_dir
     assert wh.table("silver", "crm_sales_details").count() == streamed.count() == wh.table("bronze", "crm_sales_details").count()
     wh.build_gold(AS_OF)
     assert wh.table("gold", "fact_sales").count() >= streamed.count()
+
+
+def test_quality_checks_store_what_they_find_even_if_one_cannot_run(spark, warehouse, monkeypatch):
+    found = {r[0]: r[1] for r in jobs.check_warehouse(warehouse, AS_OF).collect()}
+    assert list(found) == [check.__name__ for check in jobs.QUALITY_CHECKS] and len(found) == 15
+    for check in ("check_orphan_facts", "check_int_dates", "check_product_key"):
+        kwargs = {"as_of": AS_OF} if "as_of" in getattr(jobs, check).__code__.co_varnames else {}
+        assert _rows(warehouse.table("checks", check)) == _rows(getattr(jobs, check)(spark, warehouse, **kwargs))
+        assert spark.table(f"checks.{check}").count() == found[check]
+    assert found["check_int_dates"] > 0 == found["check_product_key"]
+    assert warehouse.profile_tables().count() == 17
+
+    def check_broken(spark, source):
+        raise ValueError("made up for the test")
+
+    monkeypatch.setattr(jobs, "QUALITY_CHECKS", (check_broken, jobs.check_product_id))
+    before = warehouse.table("checks", "check_product_id").inputFiles()
+    with pytest.raises(ExceptionGroup, match="check_broken"):
+        jobs.check_warehouse(warehouse, AS_OF)
+    assert warehouse.table("checks", "check_product_id").inputFiles() != before
+
+
+def test_the_reporting_date_is_the_current_day_unless_given(spark):
+    assert config.resolve_as_of(spark) == dt.date.today()
+    assert config.resolve_as_of(spark, "2024-02-29") == dt.date(2024, 2, 29)

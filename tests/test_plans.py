@@ -66,6 +66,12 @@ def test_scans_read_only_needed_columns(star):
     assert "ReadSchema: struct<customer_key:bigint,order_date:date,sales_amount:int,quantity:int>" in text
 
 
+def test_headline_measures_read_each_table_once(star):
+    df = explore.kpi_snapshot(star.fact_sales, star.dim_products, star.dim_customers)
+    assert plan(df).count("\n(1) Scan parquet") == 1 and plan(df).count(") Scan parquet") == 3
+    assert [row["measure_name"] for row in df.collect()] == list(explore.KPI_LABELS)
+
+
 def test_rank_filters_are_pushed_below_the_shuffle(star):
     assert plan(_all(star)["top_products_with_ties"]).count("WindowGroupLimit") >= 2
     assert "TakeOrderedAndProject" in plan(_all(star)["top_customers"])
