@@ -141,7 +141,7 @@ def check_orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFram
     return joined.where(F.col("__c_key").isNull() | F.col("__p_key").isNull()).select(*columns(FACT_SALES))
 
 
-# Reference SQL over the silver and gold expressions; {as_of} stands for a date literal.
+# Reference SQL over the silver and gold tables; {as_of} stands for a date literal.
 CHECK_CUSTOMER_ID_SQL = "SELECT cst_id, count(*) AS count FROM silver_customers GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL"
 CHECK_CUSTOMER_SPACES_SQL = "SELECT cst_id, cst_firstname FROM silver_customers WHERE cst_firstname != trim(cst_firstname, ' ')"
 DOMAIN_GENDER_SQL = "SELECT DISTINCT cst_gender FROM silver_customers"

@@ -60,3 +60,14 @@ def products_bought_together(sales: DataFrame) -> DataFrame:
     total = sales.agg(F.count_distinct("sls_ord_num")).scalar()
     lift = F.col("orders_together").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+# Reference SQL over the sales extract.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details),
+     alone AS (SELECT p, count(*) AS n FROM held GROUP BY p)
+SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders_together, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM held) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM held a JOIN held b ON a.o = b.o AND a.p < b.p JOIN alone x ON x.p = a.p JOIN alone y ON y.p = b.p
+GROUP BY a.p, b.p
+"""

@@ -6,8 +6,7 @@ import pytest
 
 from starmart import config
 from starmart.jobs import SourceModel
-from starmart.plans import analysis, checks, dashboard, explore, ranking, reports
-from starmart.plans.silver import with_silver_sql
+from starmart.plans import analysis, checks, dashboard, explore, products, ranking, reports
 from starmart.plans.dashboard import with_slice_sql
 
 from .conftest import AS_OF, duck_with_extracts
@@ -20,6 +19,9 @@ def _sliced(m):
 
 
 CASES = {
+    "products_bought_together": (
+        lambda m: products.products_bought_together(m.extracts.crm_sales_details), products.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    ),
     "profile_columns": (lambda m: explore.profile_columns(m.dim_customers), explore.PROFILE_COLUMNS_SQL),
     "distinct_countries": (lambda m: explore.distinct_countries(m.dim_customers), explore.DISTINCT_COUNTRIES_SQL),
     "product_hierarchy": (lambda m: explore.product_hierarchy(m.dim_products), explore.PRODUCT_HIERARCHY_SQL),
@@ -122,12 +124,6 @@ SILVER_CASES = {
         "SELECT * FROM silver_categories WHERE cat != trim(cat, ' ') OR subcat != trim(subcat, ' ')"
         " OR maintenance != trim(maintenance, ' ')",
     ),
-    "silver_customers": (lambda m: m.silver.customers, "SELECT * FROM silver_customers"),
-    "silver_products": (lambda m: m.silver.products, "SELECT * FROM silver_products"),
-    "silver_sales": (lambda m: m.silver.sales, "SELECT * FROM silver_sales"),
-    "silver_demographics": (lambda m: m.silver.demographics, "SELECT * FROM silver_demographics"),
-    "silver_locations": (lambda m: m.silver.locations, "SELECT * FROM silver_locations"),
-    "silver_categories": (lambda m: m.silver.categories, "SELECT * FROM silver_categories"),
 }
 
 STAR = ("dim_customers", "dim_products", "fact_sales")
@@ -141,6 +137,8 @@ def model_and_duck(request, spark, data_root):
         model, duck = SourceModel(spark, folder, AS_OF), duck_with_extracts(folder)
         for name in STAR:
             duck.register(name, getattr(model, name).toArrow())
+        for name in ("customers", "products", "sales", "demographics", "locations", "categories"):
+            duck.register(f"silver_{name}", getattr(model.silver, name).drop("dwh_create_date").toArrow())
         _models[folder] = (model, duck)
     return _models[folder]
 
@@ -150,7 +148,7 @@ def _normalise(rows, cols):
 
 
 def _compare(spark_df, duck, sql):
-    expected = duck.sql(with_silver_sql(sql, AS_OF)).to_arrow_table()
+    expected = duck.sql(sql.replace("{as_of}", AS_OF.isoformat())).to_arrow_table()
     got = spark_df.toArrow()
     assert got.column_names == expected.column_names
     assert [str(f.type) for f in got.schema] == [str(f.type) for f in expected.schema]
@@ -165,7 +163,7 @@ def test_matches_reference_sql(name, model_and_duck):
 
 
 @pytest.mark.parametrize("name", sorted(SILVER_CASES))
-def test_silver_matches_reference_sql_and_stamps_one_load_time(name, model_and_duck):
+def test_silver_checks_match_reference_sql_and_keep_one_load_time(name, model_and_duck):
     model, duck = model_and_duck
     build, sql = SILVER_CASES[name]
     df = build(model)
@@ -178,7 +176,7 @@ def test_sorted_results_come_in_reference_order(model_and_duck):
     for name in ("product_hierarchy", "monthly_trend", "cumulative_sales", "product_yearly_performance", "domain_country"):
         build, sql = CASES[name]
         got = [tuple(r) for r in build(model).collect()]
-        expected = [tuple(r) for r in duck.sql(with_silver_sql(sql, AS_OF)).fetchall()]
+        expected = [tuple(r) for r in duck.sql(sql.replace("{as_of}", AS_OF.isoformat())).fetchall()]
         assert [tuple(x if not isinstance(x, float) else round(x, 9) for x in r) for r in got] == [
             tuple(x if not isinstance(x, float) else round(x, 9) for x in r) for r in expected
         ], name
