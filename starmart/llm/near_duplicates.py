@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .graph import components
-from .tables import read_table, stored
+from .tables import possibly_among, read_table, stored
 from .words import Words, mixed, run_hashes, slices, split_words
 
 #: Words of a shingle, and the least similarity of near duplicates.
@@ -134,6 +134,11 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may have a ``key`` of ``wanted``; only these are shuffled."""
+    return possibly_among(docs, "key", wanted, "__wanted").where("__wanted").drop("__wanted")
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (``center``, ``member``) of nodes whose texts are similar enough, as ``a`` and ``b``.
 
@@ -142,8 +147,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("center").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
     grouped = pairs.join(sizes, "center").select("center", F.pmod(F.xxhash64("member"), "groups").alias("group"), "member")
     centers = sizes.select("center", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("group"), F.col("center").alias("member"))
-    wanted = grouped.unionByName(centers).join(nodes.select(F.col("node").alias("member"), "key"), "member")
-    texts = wanted.join(docs, "key").select("center", "group", "member", "text")
+    wanted = stored(grouped.unionByName(centers).join(nodes.select(F.col("node").alias("member"), "key"), "member"))
+    texts = wanted.join(_texts_of(wanted, docs), "key").select("center", "group", "member", "text")
     ordered = texts.repartition("center", "group").sortWithinPartitions("center", "group", F.col("member") != F.col("center"))
     return ordered.mapInArrow(_overlap, "a long, b long")
 
@@ -222,9 +227,9 @@ def _across_crowds(met: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     chained = components(met.join(heads, ["band", "value"]).select(F.col("node").alias("a"), "b"))
     members = chained.select("node", F.col("component").alias("crowd")).join(met.select("node", "component").distinct(), "node").join(nodes, "node")
     blocks = members.groupBy("crowd").agg(F.ceil(F.sum("shingles") / BLOCK).alias("blocks"))
-    placed = members.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = stored(members.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("low"), F.greatest("block", k).alias("high")))
-    texts = placed.join(docs, "key").select("crowd", "node", "component", "block", F.explode(pairs).alias("pair"), "text")
+    texts = placed.join(_texts_of(placed, docs), "key").select("crowd", "node", "component", "block", F.explode(pairs).alias("pair"), "text")
     return texts.groupBy("crowd", "pair").applyInArrow(_links_of_blocks, "a long, b long")
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, stored
+from .tables import possibly_among, read_table, stored
 from .words import Words, mixed, run_hashes, slices, split_words
 
 #: Words of a window, and of the runs that anchor it.
@@ -114,7 +114,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     judged = stored(candidates.join(earliest, ["anchor", "path"]).where("key > source OR branches").select(
         "key", "digest", "first", "last", (F.col("key") > F.col("source")).alias("whole")))
 
-    opened = texts.join(_spans(judged.where("NOT whole")), ["key", "digest"])
+    branching = judged.where("NOT whole")
+    opened = possibly_among(texts, "key", branching, "__opened").where("__opened").join(_spans(branching), ["key", "digest"])
     windows = stored(opened.mapInArrow(_window_rows, f"key {kind}, digest long, first int, h1 long, h2 long"))
     sources = windows.groupBy("h1", "h2").agg(F.min("key").alias("source"), F.max("key").alias("latest")).where("source < latest")
     single = windows.join(sources, ["h1", "h2"]).where("key > source").select("key", "digest", "first", (F.col("first") + 1).alias("last"))
@@ -150,8 +151,12 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.col(key).alias("key"), F.xxhash64(body).alias("digest"), body.alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
-    repeats = _spans(repeated_windows(texts.where("key IS NOT NULL")))
-    cut = texts.join(repeats, ["key", "digest"], "left").mapInArrow(_cut, f"key {kind}, n_words long, n_removed long, kept string")
+    repeats = stored(_spans(repeated_windows(texts.where("key IS NOT NULL"))))
+    marked = possibly_among(texts, "key", repeats, "__repeats")
+    # only texts that may have repeats are shuffled to meet them
+    met = marked.where("__repeats").join(repeats, ["key", "digest"], "left")
+    listed = met.unionByName(marked.where("NOT __repeats"), allowMissingColumns=True).select("key", "text", "firsts", "lasts")
+    cut = listed.mapInArrow(_cut, f"key {kind}, n_words long, n_removed long, kept string")
     return cut.withColumnRenamed("key", key)
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -109,7 +109,7 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     return lexicon
 
 
-@cache
+@lru_cache(maxsize=1)
 def _automaton(lexicon: tuple[tuple[str, float], ...]) -> ahocorasick.Automaton:
     """Stems match from the start of a word, phrases as whole words."""
     automaton = ahocorasick.Automaton()

@@ -102,14 +102,18 @@ def vector_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
 
     ``n_links`` counts the other keys whose vector has the same label and a cosine of ``COSINE`` or more,
     ``component`` is the smallest key reachable over such links. Rows without a label, a key or a usable
-    vector (null, empty, zero, with a null or non-finite part, or of another length than the longest) link
-    with nothing. Repeated rows stay and count once; other columns are ignored.
+    vector (null, empty, zero, or with a null or non-finite part) link with nothing, and vectors of different
+    length do not link. Repeated rows stay and count once; other columns are ignored.
     """
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("vector"))
     size = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     sound = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    usable = F.col("key").isNotNull() & F.col("label").isNotNull() & (F.size("vector") == size) & sound
-    rows = rows.withColumn("digest", F.when(usable, F.xxhash64("label", "vector")))
+    usable = F.col("key").isNotNull() & F.col("label").isNotNull() & sound
+    # vectors of different length are kept apart like those of different labels, and zeros change no cosine
+    apart = F.struct("label", F.size("vector").alias("size"))
+    filled = F.concat("vector", F.array_repeat(F.lit(0.0), size - F.size("vector")))
+    rows = rows.where(usable).select("key", apart.alias("label"), filled.alias("vector")).withColumn("digest", F.xxhash64("label", "vector")).unionByName(
+        rows.where(~F.coalesce(usable, F.lit(False))).select("key"), allowMissingColumns=True)
 
     keys = rows.where("digest IS NOT NULL").groupBy("digest", "key").agg(F.first("label").alias("label"))
     copies = stored(keys.groupBy("digest").agg(F.min("key").alias("point"), F.count("*").alias("copies")))

@@ -2,9 +2,10 @@
 
 Tasks receive texts as Arrow columns. Splitting and hashing every word with Python strings costs
 about a microsecond a word; here the same work is a few passes over the buffer. A run of bytes is
-hashed from prefix sums of ``value(byte) * BASE**position`` modulo 2**64: the difference of two
-prefix sums, times the inverse power of the start, depends on the run's bytes alone. The same
-identity over word hashes gives the hash of every window of words, whatever its length.
+hashed from prefix sums of ``value(byte) * base**position`` modulo a prime: the difference of two
+prefix sums, times the inverse power of the start, depends on the run's bytes alone. Two primes of 31
+bits make one hash. (Powers of two as the modulus would let certain regular words collide for every base.)
+The same identity over word hashes gives the hash of every window of words, whatever its length.
 """
 
 from __future__ import annotations
@@ -15,23 +16,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers: dict[np.uint64, np.ndarray] = {}
+#: Two primes just below 2**31, each with what 2**31 leaves over it and with the base of its powers.
+_FIELDS = ((2**31 - 1, 1, 0x5851F42D), (2**31 - 19, 19, 0x14057B7E))
+_VALUES = np.random.default_rng(7).choice(2**31 - 20, 256, replace=False).astype(np.uint64) + np.uint64(1)
+_powers: dict[tuple[int, int], np.ndarray] = {}
+#: Powers kept for the next call; longer texts compute theirs anew.
+_KEPT_POWERS = 1 << 21
 
 #: The space and the five ASCII control blanks; no byte of a longer UTF-8 character equals one.
 BLANKS = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 SPACE = np.arange(256) == 0x20
 
 
-def _power(base: np.uint64, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64, kept for the next call."""
-    if len(_powers.get(base, ())) < n:
-        powers = np.full(max(n, 1 << 16), base, np.uint64)
-        powers[0] = 1
-        _powers[base] = np.cumprod(powers, dtype=np.uint64)
-    return _powers[base][:n]
+def _power(base: int, prime: int, n: int) -> np.ndarray:
+    """``base**0 .. base**(n-1)`` modulo ``prime``."""
+    powers = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(powers) < n:
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime)])
+    if len(powers) <= _KEPT_POWERS:
+        _powers[base, prime] = powers
+    return powers[:n]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -43,9 +47,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``values[start:end]`` of 64-bit values."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(values) + 1)[starts])
+    small = not len(values) or values.max() < 2**31 - 19
+    parts = []
+    for prime, over, base in _FIELDS:
+        terms = (values if small else values % np.uint64(prime)) * _power(base, prime, len(values))
+        terms = (terms & np.uint64(2**31 - 1)) + (terms >> np.uint64(31)) * np.uint64(over)  # the same modulo the prime
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        inverse = _power(pow(base, -1, prime), prime, len(values) + 1)
+        parts.append((sums[ends] - sums[starts]) % np.uint64(prime) * inverse[starts] % np.uint64(prime))
+    return mixed(parts[0] << np.uint64(32) | parts[1])
 
 
 @dataclass
@@ -90,7 +101,7 @@ def split_words(texts: pa.Array, blanks: np.ndarray = BLANKS) -> Words:
     return Words(data, start, end, np.searchsorted(start, at))
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``size`` bytes of ``column`` (one row at least), which bounds the
     memory of array passes over it."""
     _, at = text_bytes(batch.column(column))
