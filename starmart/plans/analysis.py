@@ -276,9 +276,12 @@ def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, distinct orders, distinct customers and units per order year and customer country,
     over dated sales; unmatched lines and customers without a location form the NULL country."""
     countries = customers.select(F.col("customer_key").alias("__dim_customer_key"), "country")
-    lines = lookup_join(dated(fact), countries, "customer_key", "__dim_customer_key")
+    # one row per order meets the customers, not one per line
+    orders = dated(fact).groupBy(F.year("order_date").cast("int").alias("order_year"), "customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
     return (
-        lines.groupBy(F.year("order_date").cast("int").alias("order_year"), "country")
+        lookup_join(orders, countries, "customer_key", "__dim_customer_key")
+        .groupBy("order_year", "country")
         .agg(
             F.sum("sales_amount").cast("bigint").alias("total_sales"),
             F.countDistinct("order_number").alias("total_orders"),

@@ -107,17 +107,16 @@ def _top_products_by_period_country(
 ) -> DataFrame:
     """Product names ranked n or better by revenue within each period and customer country.
 
-    Dated lines are first summed per (period, product key, customer key); only those partial sums are
-    joined to the dimensions and regrouped by (period, country, name). Groups with a NULL total are
-    left out; equal totals share a rank and the next rank skips.
+    Lines get their customer's country first and are then summed per (period, country, product key), as
+    sums per customer would be almost as many as the lines. Only the sums are joined to the products.
+    Groups with a NULL total are left out; equal totals share a rank and the next rank skips.
     """
     dated = fact.where(F.col("order_date").isNotNull())
-    parts = dated.groupBy(period.alias(period_name), "product_key", "customer_key").agg(
-        F.sum("sales_amount").alias("__part")
-    )
     names = products.select(F.col("product_key").alias("__dim_product_key"), "product_name")
     countries = customers.select(F.col("customer_key").alias("__dim_customer_key"), "country")
-    joined = lookup_join(lookup_join(parts, names, "product_key", "__dim_product_key"), countries, "customer_key", "__dim_customer_key")
+    placed = lookup_join(dated, countries, "customer_key", "__dim_customer_key")
+    parts = placed.groupBy(period.alias(period_name), "country", "product_key").agg(F.sum("sales_amount").alias("__part"))
+    joined = lookup_join(parts, names, "product_key", "__dim_product_key")
     totals = (
         joined.groupBy(period_name, "country", "product_name")
         .agg(F.sum("__part").cast("bigint").alias("total_revenue"))
