@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled documents.
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits that stand for
-letters become the plain letter, marks become blanks. The lexicon holds word stems that occur mostly
-in toxic documents, each with its log-odds as weight, and exception phrases: two words around a stem
-that are usual in clean documents and cancel the stem's weight. One Aho-Corasick automaton finds all
+letters become the plain letter, marks become blanks. The lexicon holds word stems that take up a
+larger share of toxic documents than of clean ones, each with the logarithm of that ratio as weight, and
+exception phrases: two words around a stem that are usual in clean documents and cancel the stem's weight.
+Shares tell more than presence: long clean documents now and then hold a stem that toxic ones repeat. One Aho-Corasick automaton finds all
 of them in a pass over the text. The summed weight, as it is and relative to the text's length, is
 turned into a probability by logistic regression.
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,14 +29,16 @@ from pyspark.sql import functions as F
 from .regression import fit_logistic, probability
 from .tables import read_table
 
-#: Most labelled rows of each class that the lexicon is learned from, and most stems it may hold.
-PER_CLASS, MOST_STEMS = 4_000, 5_000
+#: Most labelled rows of each class that the lexicon is learned from.
+PER_CLASS = 4_000
 #: Letters of a stem, from the start of a word.
 STEM_LETTERS = range(4, 8)
 #: A document with this score or more is called toxic.
 THRESHOLD = 0.7
-#: Least share of the toxic sample a stem occurs in, and least log-odds.
+#: Least part of the toxic sample that a stem occurs in, and its least weight.
 LEAST_SHARE, LEAST_WEIGHT = 0.005, 2.5
+#: Added to the mean shares of a stem, so that one never seen in clean texts gets a finite weight.
+SMOOTHING = 1e-5
 
 # Letters of other scripts that look like Latin ones, then digits and signs used for letters.
 _LOOK_ALIKES = str.maketrans("аеорсухіјѕԁһκνοραετι013457@$", "aeopcyxijsdhkvopaetioieastas")
@@ -57,14 +61,15 @@ def _training_rows(docs: DataFrame, labels: DataFrame, key: str, label: str, per
 
 
 def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Distinct stems of each text."""
+    """Distinct stems of each text, with the share of its words that begin so."""
     for batch in batches:
         rows = []
         for text, toxic in zip(batch["text"], batch["toxic"]):
             words = folded(text).split()
             kin = kin_of(words)
-            rows += [(kin, toxic, w) for w in {w[:n] for w in words for n in STEM_LETTERS if len(w) >= n}]
-        yield pd.DataFrame(rows, columns=["kin", "toxic", "term"])
+            stems = Counter(w[:n] for w in words for n in STEM_LETTERS if len(w) >= n)
+            rows += [(kin, toxic, stem, times / len(words)) for stem, times in stems.items()]
+        yield pd.DataFrame(rows, columns=["kin", "toxic", "term", "share"])
 
 
 def kin_of(words: list[str]) -> int:
@@ -72,25 +77,31 @@ def kin_of(words: list[str]) -> int:
     return min((zlib.crc32(" ".join(words[i : i + 3]).encode("utf-8", "replace")) for i in range(max(1, len(words) - 2))))
 
 
-def _log_odds(counts: DataFrame, toxic: float, clean: float) -> Column:
-    share = lambda n, total: (F.col(n) + 0.5) / (total + 1.0)
-    return F.log(share("in_toxic", toxic) / share("in_clean", clean))
+def _stem_weights(sample: DataFrame, toxic: int, clean: int) -> dict[str, float]:
+    """Stems with their weights. Where one stem begins another, the one with more evidence stays, that is
+    weight times share of the toxic texts, so that a word is counted once."""
+    once = sample.mapInPandas(_terms, "kin long, toxic int, term string, share double").groupBy("term", "toxic", "kin").agg(F.max("share").alias("share"))
+    of = lambda label: F.when(F.col("toxic") == label, F.col("share"))
+    mean = lambda label, texts: F.coalesce(F.sum(of(label)), F.lit(0.0)) / max(texts, 1)
+    stems = once.groupBy("term").agg(F.count(of(1)).alias("texts"), mean(1, toxic).alias("in_toxic"), mean(0, clean).alias("in_clean"))
+    weighted = stems.where(F.col("texts") >= max(2.0, LEAST_SHARE * toxic)).withColumn(
+        "weight", F.log((F.col("in_toxic") + SMOOTHING) / (F.col("in_clean") + SMOOTHING)))
+    # each stem is in a fixed part of a bounded sample, so their number is bounded by the length of its texts
+    found = weighted.where(F.col("weight") >= LEAST_WEIGHT).collect()
+    kept, begun = {}, set()
+    for row in sorted(found, key=lambda r: (-r["weight"] * r["in_toxic"], r["term"])):
+        starts = {row["term"][:n] for n in STEM_LETTERS if n <= len(row["term"])}
+        if row["term"] not in begun and not starts & kept.keys():
+            kept[row["term"]] = row["weight"]
+            begun |= starts
+    return kept
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Stems with their weights and exception phrases with negative ones, from ``text`` and ``toxic``."""
-    counted = lambda rows: rows.groupBy("term").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("kin"))).alias("in_toxic"),
-        F.count_distinct(F.when(F.col("toxic") == 0, F.col("kin"))).alias("in_clean"),
-    )
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    stems = counted(sample.mapInPandas(_terms, "kin long, toxic int, term string"))
-    weighted = stems.where(F.col("in_toxic") >= max(2.0, LEAST_SHARE * toxic)).withColumn("weight", _log_odds(stems, toxic, clean))
-    chosen = weighted.where(F.col("weight") >= LEAST_WEIGHT).orderBy(F.desc("weight"), "term").limit(MOST_STEMS).collect()
-    lexicon = {r["term"]: r["weight"] for r in chosen}
-    # of stems that begin alike the shortest stays, so that a word is counted once
-    lexicon = {t: w for t, w in lexicon.items() if not any(t[:n] in lexicon for n in range(1, len(t)))}
+    clean = totals.get(0, 0)
+    lexicon = _stem_weights(sample, totals.get(1, 0), clean)
 
     def phrases(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,9 +113,10 @@ def learn_lexicon(sample: DataFrame) -> dict[str, float]:
                 rows += {(kin, toxic, f"{a} {b}") for a, b, h, i in zip(words, words[1:], hit, hit[1:]) if h or i}
             yield pd.DataFrame(rows, columns=["kin", "toxic", "term"])
 
-    usual = counted(sample.mapInPandas(phrases, "kin long, toxic int, term string"))
+    texts = lambda label: F.count_distinct(F.when(F.col("toxic") == label, F.col("kin")))
+    usual = sample.mapInPandas(phrases, "kin long, toxic int, term string").groupBy("term").agg(texts(1).alias("in_toxic"), texts(0).alias("in_clean"))
     excused = usual.where((F.col("in_clean") >= max(3.0, LEAST_SHARE * clean)) & (F.col("in_clean") > 4 * F.col("in_toxic")))
-    for row in excused.orderBy(F.desc("in_clean"), "term").limit(MOST_STEMS).collect():
+    for row in excused.collect():
         lexicon[row["term"]] = -sum(lexicon.get(w[:n], 0) for w in row["term"].split() for n in STEM_LETTERS)
     return lexicon
 
