@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config
-from .plans import analysis, checks, dashboard, demand, explore, products, ranking, reconcile, reports
+from .plans import analysis, checks, customers, dashboard, demand, explore, products, ranking, reconcile, reports
 from .plans import gold as gd
 from .plans.warehouse import Warehouse
 from .session import ensure_checkpoint_dir
@@ -413,12 +413,37 @@ def products_bought_together(spark, source_dir):
     return products.products_bought_together(_model(spark, source_dir).extracts.crm_sales_details)
 
 
+def _last_quarter(as_of: dt.date) -> dt.date:
+    """The first day of the last three complete months before ``as_of``."""
+    month = 12 * as_of.year + as_of.month - 1 - 3
+    return dt.date(month // 12, month % 12 + 1, 1)
+
+
 def forecast_demand(spark, source_dir, start=None, as_of=None):
     """Units of each product to expect in the three months from ``start``. By default these are the last complete
     months before the reporting date, so that the forecast can be compared with what was sold."""
     m = _model(spark, source_dir, as_of)
-    month = 12 * m.as_of.year + m.as_of.month - 1 - 3
-    return demand.forecast_demand(m.silver.sales, start or dt.date(month // 12, month % 12 + 1, 1))
+    return demand.forecast_demand(m.silver.sales, start or _last_quarter(m.as_of))
+
+
+def revenue_drivers(spark, source_dir, first_year=None, last_year=None, as_of=None):
+    """Changes in each category's yearly revenue by new and dropped products, units and prices. By default over the last
+    six full years before the reporting date."""
+    m = _model(spark, source_dir, as_of)
+    last_year = last_year or m.as_of.year - 1
+    return products.revenue_drivers(m.fact_sales, m.dim_products, first_year or last_year - 5, last_year)
+
+
+def customer_history(spark, source_dir):
+    """Which number, names, marital status and gender each customer had at what time."""
+    return customers.customer_history(_model(spark, source_dir).extracts.crm_cust_info)
+
+
+def predict_repeat_customers(spark, source_dir, start=None, as_of=None):
+    """Each customer's chance of ordering in the three months from ``start``, by default the last complete months before
+    the reporting date, so that the prediction can be compared with what happened."""
+    m = _model(spark, source_dir, as_of)
+    return customers.predict_repeat_customers(m.silver.sales, start or _last_quarter(m.as_of))
 
 
 def reconcile_sales(spark, source_dir, as_of=None):

@@ -1,4 +1,4 @@
-"""Products over time and together: margins at the cost of the day, and products that share orders."""
+"""Products over time and together: margins at the cost of the day, what drives revenue, and products that share orders."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from ..operators.joins import lookup_join
+
 
 def daily_unit_costs(days: DataFrame, versions: DataFrame) -> DataFrame:
     """``days`` (``product_number``, ``day`` and more) with ``unit_cost``, the cost of the product version in force.
@@ -44,6 +46,37 @@ def product_margins(sales: DataFrame, versions: DataFrame) -> DataFrame:
     return years.withColumns({"gross_margin": margin, "margin_rate": rate})
 
 
+def revenue_drivers(fact: DataFrame, products: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Each category's change in revenue from year to year, split by its causes.
+
+    Products sold in one of the two years only count as new or dropped. For the others the change in units at the earlier
+    revenue per unit is the volume effect, and what remains is due to prices. The four parts add up to the change. Sales
+    without a product are one product without a category. The fact is summed per product and year before anything else; each
+    sum then counts for its own year and as the earlier one of the next.
+    """
+    year = F.year("order_date")
+    sums = fact.where(year.between(first_year, last_year)).groupBy("product_key", year.alias("year")).agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("sales"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    roles = sums.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("later")).withColumn("order_year", F.col("year") + F.col("later"))
+    of = lambda later, column: F.sum(F.when(F.col("later") == later, F.col(column)))
+    pairs = roles.where(F.col("order_year").between(first_year + 1, last_year)).groupBy("product_key", "order_year").agg(
+        of(0, "sales").alias("now"), of(1, "sales").alias("before"), of(0, "units").alias("units_now"), of(1, "units").alias("units_before"))
+    both = F.col("now").isNotNull() & F.col("before").isNotNull()
+    more_units = (F.col("units_now") - F.col("units_before")).cast("double")
+    volume = F.when(F.col("units_before") == 0, 0.0).otherwise(more_units * F.col("before") / F.nullif("units_before", F.lit(0)))
+    categories = products.select(F.col("product_key").alias("__product"), "category")
+    parts = lookup_join(pairs, categories, "product_key", "__product").withColumn("volume", F.when(both, volume))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    return parts.groupBy(F.col("order_year").cast("int").alias("order_year"), "category").agg(
+        total(F.col("before")).alias("previous_sales"),
+        total(F.col("now")).alias("total_sales"),
+        total(F.when(F.col("before").isNull(), F.col("now"))).alias("new_products"),
+        total(F.when(F.col("now").isNull(), -F.col("before"))).alias("dropped_products"),
+        total(F.col("volume")).cast("double").alias("volume_effect"),
+        total(F.col("now") - F.col("before") - F.col("volume")).cast("double").alias("price_effect"),
+    )
+
+
 def products_bought_together(sales: DataFrame) -> DataFrame:
     """Every pair of products that share an order, with the orders holding both, each, and the lift.
 

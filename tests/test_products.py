@@ -64,6 +64,20 @@ def test_a_best_seller_is_summed_per_day_before_it_meets_its_versions(spark, lin
     assert "Join" not in text and text.index("Window") < text.rindex("Aggregate")
 
 
+def test_revenue_drivers_add_up_to_the_change(spark):
+    """One product stays, one is dropped, one is new, one sells a quantity of 0 at first, and some lines lack a product."""
+    day = lambda year: dt.date(year, 6, 1)
+    sold = [(1, 2020, 100, 10), (1, 2021, 90, 6), (1, 2021, 60, 6), (2, 2020, 40, 4), (3, 2021, 7, None), (4, 2020, 5, 0), (4, 2021, 8, 2),
+            (None, 2020, 3, 1), (None, 2021, 9, 2), (1, 2019, 999, 1), (1, 2022, 999, 1), (5, 2021, None, None)]
+    fact = spark.createDataFrame([(f"S{i}", p, 1, day(y), None, None, s, q, 1) for i, (p, y, s, q) in enumerate(sold)] * 2 + [("Sx", 1, 1, None, None, None, 5, 5, 5)], FACT_SALES)
+    dims = spark.createDataFrame([(k, k, f"P{k}", "n", "C", category) + (None,) * 5 for k, category in
+                                  [(1, "Bikes"), (2, "Bikes"), (3, "Bikes"), (4, "Parts"), (5, None)]], DIM_PRODUCTS)
+    found = {r["category"]: tuple(r)[2:] for r in products.revenue_drivers(fact, dims, 2020, 2021).collect()}
+    assert found == {"Bikes": (280, 314, 14, -80, 40.0, 60.0), "Parts": (10, 16, 0, 0, 0.0, 6.0), None: (6, 18, 0, 0, 6.0, 6.0)}
+    assert {r[0] for r in products.revenue_drivers(fact, dims, 2019, 2022).select("order_year").collect()} == {2020, 2021, 2022}
+    assert products.revenue_drivers(fact.limit(0), dims, 2020, 2021).collect() == []
+
+
 def test_pairs_of_products_equal_a_count_over_all_orders(spark, lines):
     orders = defaultdict(set)
     for order, product, *_ in lines:
