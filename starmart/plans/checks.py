@@ -18,6 +18,8 @@ from .silver import repaired_price, repaired_sales
 OLDEST_PLAUSIBLE_BIRTHDATE = dt.date(1926, 1, 1)
 # Plausible range of integer ship dates in the raw extract.
 INT_DATE_MIN, INT_DATE_MAX = 19001231, 20501231
+# So many keys at most are sent to every task (about 50 MB).
+BROADCAST_KEYS = 1_000_000
 
 
 def check_customer_id(customers: DataFrame) -> DataFrame:
@@ -133,12 +135,21 @@ def check_dimension_natural_keys(customers: DataFrame, products: DataFrame) -> D
     return cust.unionByName(prod)
 
 
+def _missing_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The fact's keys that ``dimension`` lacks, as ``__missing_<key>``. They are found first, from the distinct keys
+    alone: there are rarely any, and then the fact's lines need not be moved to be compared with them."""
+    used = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    missing = used.join(dimension.select(key), key, "left_anti").withColumnRenamed(key, f"__missing_{key}").checkpoint()
+    return F.broadcast(missing) if missing.count() <= BROADCAST_KEYS else missing
+
+
 def check_orphan_facts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows whose customer key or product key is NULL or missing from its dimension."""
-    cust = customers.select(F.col("customer_key").alias("__c_key")).distinct()
-    prod = products.select(F.col("product_key").alias("__p_key")).distinct()
-    joined = lookup_join(lookup_join(fact, cust, "customer_key", "__c_key"), prod, "product_key", "__p_key")
-    return joined.where(F.col("__c_key").isNull() | F.col("__p_key").isNull()).select(*columns(FACT_SALES))
+    joined = fact
+    for key, dimension in (("customer_key", customers), ("product_key", products)):
+        joined = lookup_join(joined, _missing_keys(fact, dimension, key), key, f"__missing_{key}")
+    orphan = [F.col(c).isNull() | F.col(f"__missing_{c}").isNotNull() for c in ("customer_key", "product_key")]
+    return joined.where(orphan[0] | orphan[1]).select(*columns(FACT_SALES))
 
 
 # Reference SQL over the silver and gold tables; {as_of} stands for a date literal.

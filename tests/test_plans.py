@@ -105,3 +105,22 @@ def test_fact_reads_the_sales_lines_once_without_broadcasts(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len([line for line in text.splitlines() if line.startswith("Location") and "crm_sales_details" in line]) == 1
+
+
+def test_orphan_check_does_not_move_the_sales_lines(spark, star):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(_all(star)["orphans"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in text and "hashpartitioning" not in text
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_orphans_lack_a_key_or_its_dimension_row(star, monkeypatch, most):
+    monkeypatch.setattr(checks, "BROADCAST_KEYS", most)
+    customers, products = star.dim_customers.where("customer_key > 3"), star.dim_products.where("product_key != 5")
+    found = checks.check_orphan_facts(star.fact_sales, customers, products)
+    expected = star.fact_sales.where("customer_key IS NULL OR customer_key <= 3 OR product_key IS NULL OR product_key = 5")
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, expected.select(*found.columns).collect()), key=repr)
