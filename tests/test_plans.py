@@ -107,6 +107,11 @@ def test_fact_reads_the_sales_lines_once_without_broadcasts(spark, small_dir):
     assert len([line for line in text.splitlines() if line.startswith("Location") and "crm_sales_details" in line]) == 1
 
 
+def test_reports_do_not_multiply_lines_to_count_distinct_values(star):
+    for name in ("report_customers", "report_products"):
+        assert "Expand" not in plan(_all(star)[name]), name
+
+
 def test_orphan_check_does_not_move_the_sales_lines(spark, star):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
