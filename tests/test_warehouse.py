@@ -232,3 +232,10 @@ def test_csv_keeps_quoted_empty_strings_and_reads_unquoted_empty_as_null(spark,
         handle.write('CID,CNTRY\r\nCU-1,""\r\nCU-2,\r\nCU-3, DE \r\n')
     got = sorted(map(tuple, read_extract(spark, folder, "erp_loc_a101", fmt="csv").collect()))
     assert got == [("CU-1", ""), ("CU-2", None), ("CU-3", " DE ")]
+
+
+def test_tables_are_stored_with_strong_compression(spark, small_dir, root):
+    wh = Warehouse(spark, root)
+    wh.load_bronze(small_dir)
+    file = wh.table("bronze", "crm_sales_details").inputFiles()[0].removeprefix("file://")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
