@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -71,11 +70,10 @@ def predict_repeat_customers(sales: DataFrame, start: dt.date) -> DataFrame:
     none, everybody has the share of past outcomes, or one half.
     """
     customers = quarterly_orders(sales, start)
-    trials = [customers.select((F.element_at("orders", q + 1) > 0).cast("double").alias("ordered"), *_signs(q + 1)) for q in range(TRIALS)]
-    past = trials[0]
-    for trial in trials[1:]:
-        past = past.unionByName(trial)
-    past = past.where("all_orders > 0").groupBy("ordered", *SIGNS).agg(F.count(F.lit(1)).cast("double").alias("customers"))
+    trials = [F.struct((F.element_at("orders", q + 1) > 0).cast("double").alias("ordered"), *_signs(q + 1)) for q in range(TRIALS)]
+    past = customers.select(F.inline(F.array(*trials))).where("all_orders > 0")
+    # kept, since the regression reads these few rows several times and would else go through all sales lines each time
+    past = past.groupBy("ordered", *SIGNS).agg(F.count(F.lit(1)).cast("double").alias("customers")).checkpoint()
     outcome = past.agg(F.sum("customers").alias("all"), F.sum(F.col("customers") * F.col("ordered")).alias("again")).first()
     kept = ["customer_id", "total_orders", "last_order_date"]
     if not outcome["all"] or outcome["again"] in (0, outcome["all"]):
@@ -84,5 +82,7 @@ def predict_repeat_customers(sales: DataFrame, start: dt.date) -> DataFrame:
     assembler = VectorAssembler(inputCols=SIGNS, outputCol="signs")
     regression = LogisticRegression(featuresCol="signs", labelCol="ordered", weightCol="customers", regParam=1e-4)
     model = regression.fit(assembler.transform(past))
-    scored = model.transform(assembler.transform(customers.select(*kept, *_signs(0))))
-    return scored.select(*kept, vector_to_array("probability")[1].alias("order_probability"))
+    # The model's own transform would send it to the tasks with its training summary, which holds the session; that
+    # fails in a session that has stored tables.
+    weighted = sum((F.lit(float(w)) * F.col(sign) for w, sign in zip(model.coefficients, SIGNS)), F.lit(float(model.intercept)))
+    return customers.select(*kept, *_signs(0)).select(*kept, (1 / (1 + F.exp(-weighted))).alias("order_probability"))

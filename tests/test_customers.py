@@ -3,6 +3,9 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from starmart.plans import customers, silver
 from starmart.schemas import BRONZE, SILVER
 
@@ -76,3 +79,27 @@ def test_prediction_without_different_outcomes(spark):
     assert predicted(dt.date(2023, 7, 1)) == [(1, 1, dt.date(2023, 6, 30), 0.5)]
     assert predicted(dt.date(2024, 7, 1)) == [(1, 1, dt.date(2023, 6, 30), 0.0)]
     assert predicted(dt.date(2023, 6, 1)) == []
+
+
+def test_prediction_reads_the_sales_lines_twice(spark):
+    """Once to learn and once to predict, however often the regression goes through what it learns from."""
+    rows = [_line(f"S{c}-{m}", c, dt.date(2022, m, 1)) for c in range(40) for m in range(1, 13) if (c * m) % 7 < 3]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    sales = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SILVER["crm_sales_details"])
+    assert customers.predict_repeat_customers(sales, dt.date(2023, 1, 1)).count() > 0
+    assert read.value <= 2 * len(rows)
+
+
+def test_prediction_works_in_a_session_that_has_counted_rows_on_the_way(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    rows = [_line(f"S{c}-{m}", c, dt.date(2022, m, 1)) for c in range(40) for m in range(1, 13) if (c * m) % 7 < 3]
+    sales = spark.createDataFrame(rows, SILVER["crm_sales_details"])
+    found = customers.predict_repeat_customers(sales, dt.date(2023, 1, 1)).collect()
+    assert len(found) == 40 and all(0 < r["order_probability"] < 1 for r in found)
