@@ -129,3 +129,8 @@ def test_orphans_lack_a_key_or_its_dimension_row(star, monkeypatch, most):
     found = checks.check_orphan_facts(star.fact_sales, customers, products)
     expected = star.fact_sales.where("customer_key IS NULL OR customer_key <= 3 OR product_key IS NULL OR product_key = 5")
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, expected.select(*found.columns).collect()), key=repr)
+
+
+def test_pairs_for_distinct_counts_are_dealt_out_before_they_are_collected(star):
+    for name in ("report_customers", "report_products"):
+        assert plan(_all(star)[name]).count("REPARTITION_BY_COL") == 2, name
