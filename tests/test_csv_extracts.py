@@ -45,6 +45,22 @@ def test_records_may_end_in_carriage_return_and_line_feed(spark, scratch):
     assert _categories(spark, scratch, 'I,C,S,M\r\nA,"x\ny",z,\r\nB,,"",No\r\n') == [("A", "x\ny", "z", None), ("B", None, "", "No")]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_several_tasks(spark, scratch, end):
+    expected = [(f"CU-{i}", 'say "a, b"' if i % 2 else None if i % 3 else "") for i in range(2000)]
+    text = {'say "a, b"': '"say ""a, b"""', None: "", "": '""'}
+    folder = _written(scratch, "erp_loc_a101", "".join([f"CID,CNTRY{end}", *[f"{cid},{text[country]}{end}" for cid, country in expected]]))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "8k")
+    try:
+        found = read_extract(spark, folder, "erp_loc_a101", "csv")
+        assert found.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+    finally:
+        spark.conf.set(size, before)
+
+
 @pytest.mark.parametrize("bad", [
     "CU-2", "CU-2,DE,1", '"CU-2,DE', "CU-2," + "x" * 51,
 ], ids=["missing field", "extra field", "open quote", "too long"])
